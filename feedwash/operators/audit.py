@@ -66,8 +66,7 @@ def junk_character_counts(feed: DataFrame, allowed: str = ASCII_ALNUM_SPACE) ->
     out = counted.groupBy("ch").agg(
         F.sum("__occ").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("n_rows")
     )
-    code_point = F.conv(F.hex(F.encode("ch", "UTF-32BE")), 16, 10).cast("int")
-    return out.select("ch", code_point.alias("code_point"), "occurrences", "n_rows")
+    return out.select("ch", F.ascii("ch").cast("int").alias("code_point"), "occurrences", "n_rows")
 
 
 def clean_row_lineage(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
@@ -107,7 +106,7 @@ def csv_shape_audit(lines: DataFrame, n_fields: int = len(RAW_COLUMNS), header:
     data = F.col("line_no") > 1
     record = data & ~is_blank(F.col("line"))
     n = field_count(F.col("line"))
-    head = F.regexp_replace(strip_line_ending(F.col("line")), "^﻿", "")
+    head = F.regexp_replace(strip_line_ending(F.col("line")), "^\\uFEFF", "")
     return lines.groupBy("source_file").agg(
         F.count(F.when(record, 1)).cast("bigint").alias("records"),
         F.count(F.when(record & (n < n_fields), 1)).cast("bigint").alias("short_records"),
