@@ -22,7 +22,7 @@ def _location(raw: str, keep: str = "A-Za-z0-9 ") -> str:
     return f"nullif(regexp_replace({stripped}, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), '')"
 
 
-def _repaired(money_type: str = "DOUBLE", keep: str = "A-Za-z0-9 ", extra: str = "") -> str:
+def _repaired(money_type: str = "DOUBLE", keep: str = "A-Za-z0-9 ", extra: str = "", source: str = "txn_feed") -> str:
     return f"""
   SELECT nullif(trim(STORE_ID, ' '), '') AS store_id,
          {_location("STORE_LOCATION", keep)} AS store_location,
@@ -33,7 +33,7 @@ def _repaired(money_type: str = "DOUBLE", keep: str = "A-Za-z0-9 ", extra: str =
          {_money("DISCOUNT", "discount", money_type)},
          {_money("SP", "sp", money_type)},
          CASE WHEN regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(Date AS DATE) END AS date{extra}
-  FROM txn_feed"""
+  FROM {source}"""
 
 
 REPAIRED = _repaired()
@@ -292,8 +292,79 @@ batch AS (SELECT DISTINCT store_id, store_location, product_category, product_id
     AND EXISTS (SELECT 1 FROM pending p WHERE p.source_file = r.source_file AND p.landed_at = r.loaded_at))
 SELECT * FROM loaded_txns UNION ALL (SELECT * FROM batch EXCEPT SELECT * FROM loaded_txns)"""
 
+# Physical lines without their line ending, split into raw field tokens.
+_TOKENS = """SELECT source_file, line_no, regexp_replace(line, '\\r$', '') AS t,
+  regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS toks
+FROM feed_lines"""
+
+_FIELD = """CASE WHEN starts_with(x, '"')
+  THEN replace(regexp_extract(x, '(?s)^"((?:[^"]|"")*)("?)(.*)$', 1), '""', '"') || regexp_extract(x, '(?s)^"((?:[^"]|"")*)("?)(.*)$', 3)
+  ELSE nullif(x, '') END"""
+
+READ_RAW_CSV_FEED_SQL = f"""WITH tk AS ({_TOKENS}),
+v AS (SELECT source_file, list_transform(toks, lambda x: {_FIELD}) AS f FROM tk
+      WHERE line_no > 1 AND NOT regexp_full_match(t, '[ \\t\\n\\x0B\\f\\r]*'))
+SELECT f[1] AS STORE_ID, f[2] AS STORE_LOCATION, f[3] AS PRODUCT_CATEGORY, f[4] AS PRODUCT_ID, f[5] AS MRP,
+  f[6] AS CP, f[7] AS DISCOUNT, f[8] AS SP, f[9] AS Date, source_file FROM v"""
+
+READ_FEED_FROM_OBJECT_STORE_SQL = READ_RAW_CSV_FEED_SQL
+
+CSV_SHAPE_AUDIT_SQL = f"""WITH tk AS ({_TOKENS}),
+x AS (SELECT *, line_no > 1 AND NOT regexp_full_match(t, '[ \\t\\n\\x0B\\f\\r]*') AS rec FROM tk)
+SELECT source_file,
+  count(*) FILTER (WHERE rec) AS records,
+  count(*) FILTER (WHERE rec AND len(toks) < 9) AS short_records,
+  count(*) FILTER (WHERE rec AND len(toks) > 9) AS long_records,
+  count(*) FILTER (WHERE line_no > 1 AND t = '') AS blank_lines,
+  bool_or(t <> (SELECT line FROM feed_lines f WHERE f.source_file = x.source_file AND f.line_no = x.line_no)) AS crlf,
+  coalesce(bool_or(line_no = 1 AND regexp_replace(t, '^\\x{{FEFF}}', '') =
+    'STORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date'), false) AS header_ok
+FROM x GROUP BY source_file"""
+
+FULL_LOAD_CLEAN_TRANSACTIONS_SQL = f"""WITH parsed AS ({READ_RAW_CSV_FEED_SQL}),
+repaired AS ({_repaired(source="parsed")}),
+clean AS (SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT (SELECT count(*) FROM parsed) AS raw_rows, (SELECT count(*) FROM clean) AS clean_rows,
+  (SELECT count(*) FROM parsed) - (SELECT count(*) FROM clean) AS removed_rows"""
+
+JUNK_CHARACTER_COUNTS_SQL = """WITH c AS (SELECT row_number() OVER () AS rid, regexp_extract_all(STORE_LOCATION, '[^A-Za-z0-9 ]', 0) AS chars
+  FROM txn_feed WHERE STORE_LOCATION IS NOT NULL),
+u AS (SELECT rid, unnest(chars) AS ch FROM c)
+SELECT ch, CAST(unicode(ch) AS INTEGER) AS code_point, count(*) AS occurrences, count(DISTINCT rid) AS n_rows
+FROM u GROUP BY ch"""
+
+_RAW9 = ("STORE_ID", "STORE_LOCATION", "PRODUCT_CATEGORY", "PRODUCT_ID", "MRP", "CP", "DISCOUNT", "SP", "Date")
+
+RELANDED_FILE_CHANGES_SQL = f"""WITH counts AS (SELECT source_file, loaded_at, {", ".join(_RAW9)}, count(*) AS n FROM txn_feed GROUP BY ALL),
+land AS (SELECT DISTINCT source_file, loaded_at FROM txn_feed),
+pairs AS (SELECT source_file, loaded_at AS later,
+            lag(loaded_at) OVER (PARTITION BY source_file ORDER BY loaded_at) AS earlier FROM land),
+p AS (SELECT * FROM pairs WHERE earlier IS NOT NULL),
+a AS (SELECT p.later, c.* FROM p JOIN counts c ON c.source_file = p.source_file AND c.loaded_at = p.later),
+b AS (SELECT p.later, c.* FROM p JOIN counts c ON c.source_file = p.source_file AND c.loaded_at = p.earlier),
+j AS (SELECT coalesce(a.source_file, b.source_file) AS source_file, coalesce(a.later, b.later) AS loaded_at,
+        {", ".join(f"coalesce(a.{c}, b.{c}) AS {c}" for c in _RAW9)},
+        coalesce(a.n, 0) - coalesce(b.n, 0) AS d
+      FROM a FULL JOIN b ON a.source_file = b.source_file AND a.later = b.later
+        AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RAW9)})
+SELECT source_file, loaded_at, CASE WHEN d > 0 THEN 'added' ELSE 'dropped' END AS change,
+  {", ".join(_RAW9)}, abs(d) AS n FROM j WHERE d <> 0"""
+
+# Characters a Unicode-aware location keeps: letters and decimal digits of any script, and the space.
+_UNICODE_KEEP = "\\p{L}\\p{Nd} "
+
+CLEAN_LOCATIONS_KEEP_UNICODE_SQL = f"""WITH repaired AS ({_repaired(keep=_UNICODE_KEEP)})
+SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "read_raw_csv_feed": READ_RAW_CSV_FEED_SQL,
+    "read_feed_from_object_store": READ_FEED_FROM_OBJECT_STORE_SQL,
+    "csv_shape_audit": CSV_SHAPE_AUDIT_SQL,
+    "full_load_clean_transactions": FULL_LOAD_CLEAN_TRANSACTIONS_SQL,
+    "junk_character_counts": JUNK_CHARACTER_COUNTS_SQL,
+    "relanded_file_changes": RELANDED_FILE_CHANGES_SQL,
+    "clean_locations_keep_unicode": CLEAN_LOCATIONS_KEEP_UNICODE_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "clean_transactions_decimal": CLEAN_TRANSACTIONS_DECIMAL_SQL,
     "normalize_column_names": NORMALIZE_COLUMN_NAMES_SQL,
