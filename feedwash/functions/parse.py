@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 MONEY_KEEP = r"[^0-9.\-]+"
 
 # Shape of a readable amount once stripped: an optional leading minus, then
-# digits with at most one decimal point and at least one digit.
+# digits with at most one decimal point and at least one digit. Over text made
+# only of digits, '.' and '-', Spark's ``try_cast`` to a number accepts exactly
+# this shape, so the parser relies on it instead of a second regular
+# expression (a property test holds the two together).
 MONEY_SHAPE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Shape of a sale date: four digits, dash, two digits, dash, two digits.
@@ -36,8 +39,7 @@ def parse_money(col: Column, dtype: str = "double") -> Column:
     ``"decimal(12,2)"`` the value is rounded half up to the type's scale and is
     NULL when it does not fit.
     """
-    stripped = money_text(col)
-    return F.when(stripped.rlike(MONEY_SHAPE), stripped.try_cast(dtype))
+    return money_text(col).try_cast(dtype)
 
 
 def parse_date(col: Column, fmt: str = "yyyy-MM-dd") -> Column:
@@ -47,7 +49,8 @@ def parse_date(col: Column, fmt: str = "yyyy-MM-dd") -> Column:
     calendar date; padded text, ``2021-3-4``, a time of day or ``2022-02-30``
     give NULL, never an error.
     """
-    parsed = F.try_to_date(col, fmt)
     if fmt == "yyyy-MM-dd":
-        return F.when(col.rlike(ISO_DATE_SHAPE), parsed)
-    return parsed
+        # Once the shape is fixed, the built-in cast only has to reject
+        # impossible days and months, and is much cheaper than a pattern parse.
+        return F.when(col.rlike(ISO_DATE_SHAPE), col.try_cast("date"))
+    return F.try_to_date(col, fmt)

@@ -27,7 +27,7 @@ from feedwash.operators.columns import normalize_names, order_columns, require_k
 from feedwash.operators.graph import store_components
 from feedwash.plans.full_load import ParquetSink, run_full_load
 from feedwash.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS, RETAIL_SPEC, clean_table, repair_rows, retail_spec
-from feedwash.session import scratch_path
+from feedwash.session import balance_partitions, scratch_path
 from feedwash.sources.csv import land_raw, parse_csv_lines, raw_schema, read_raw_csv
 from feedwash.sources.parquet import read_partitioned_snapshot, write_parquet_snapshot, write_partitioned_snapshot
 
@@ -41,7 +41,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "txn_feed")
+    """The raw feed, spread over the cluster's cores when its files are too few to be."""
+    return balance_partitions(table(spark, tables_dir, "txn_feed"))
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,8 +134,8 @@ def dedupe_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact number of raw feed rows."""
-    return counts.row_count(feed(spark, tables_dir))
+    """Exact number of raw feed rows, answered from Parquet metadata and row-group counts."""
+    return counts.row_count(table(spark, tables_dir, "txn_feed"))
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +199,10 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def approx_clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw row count and an estimate of the clean row count, without a full dedupe.
 
-    One scan and no shuffle: every keyed repaired row is fingerprinted with a
-    64-bit hash of its nine values and a NULL mask, and a HyperLogLog++ sketch
-    (relative standard deviation 0.5%) counts distinct fingerprints.
+    One scan and no shuffle of rows: every keyed repaired row is fingerprinted
+    with a 64-bit hash of its nine values and a NULL mask, and a HyperLogLog++
+    sketch with a relative standard deviation of 1% (2^14 registers, merged
+    from one partial sketch per task) counts distinct fingerprints.
     """
     f = feed(spark, tables_dir)
     rep = repair_rows(f, RETAIL_SPEC)
@@ -209,7 +211,7 @@ def approx_clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = F.when(keyed, F.xxhash64(*[F.col(c) for c in CLEAN_COLUMNS], mask))
     return rep.agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
-        F.approx_count_distinct(fp, 0.005).cast("double").alias("clean_rows_est"),
+        F.approx_count_distinct(fp, 0.01).cast("double").alias("clean_rows_est"),
     )
 
 

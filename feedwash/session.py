@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -44,6 +44,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/feedwash/{name}-{uuid.uuid4().hex}"
 
 
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    A few large row groups or unsplittable (compressed) files can leave most
+    cores idle during the per-row repairs. Then a round-robin repartition to the
+    session's default parallelism is cheap next to the work it spreads. A scan
+    that is already wide enough, as at cluster scale, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def build_session(app_name: str = "feedwash", master: str | None = None) -> SparkSession:
     """A session for command-line runs; the cluster's own settings take precedence."""
     builder = SparkSession.builder.appName(app_name)
