@@ -49,12 +49,13 @@ def with_sale_month(df: DataFrame, date_col: str = "date") -> DataFrame:
 def write_partitioned_snapshot(df: DataFrame, uri: str, sources: Sequence[str] = (), date_col: str = "date") -> None:
     """Replace the folder ``uri`` with ``df`` split into one sub-folder per sale month.
 
-    There is no shuffle by month: a month may hold a large share of all rows,
-    and one task per month would not scale. Each task sorts its own rows by
-    month and writes at most one file per month it holds.
+    The ``rebalance`` hint clusters rows of a month into few tasks, so each
+    month gets few files, while AQE splits any month too large for one task;
+    a plain repartition by month would put a whole month in one task.
     """
     refuse_overlap(uri, sources)
-    with_sale_month(df, date_col).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(uri)
+    out = with_sale_month(df, date_col).hint("rebalance", MONTH_COLUMN)
+    out.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(uri)
 
 
 def read_partitioned_snapshot(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
