@@ -19,6 +19,7 @@ executors and checkpoints it with the query.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -216,6 +217,9 @@ def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
     window = pd.Timedelta(seconds=window_seconds)
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Per-group warnings from pandas concatenation inside the worker would
+        # otherwise be printed once per distinct row.
+        warnings.simplefilter("ignore", FutureWarning)
         if state.hasTimedOut:
             state.remove()
             return
@@ -223,17 +227,23 @@ def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames).sort_values("loaded_at", kind="stable")[columns]
-        kept = []
-        for i, t in enumerate(rows["loaded_at"]):
-            if last is None or t > last + window:
-                kept.append(i)
-                last = t
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) == 1 and last is None:
+            keep = rows[columns]
+            last = rows["loaded_at"].iloc[0]
+        else:
+            rows = rows.sort_values("loaded_at", kind="stable")
+            kept = []
+            for i, t in enumerate(rows["loaded_at"].tolist()):
+                if last is None or t > last + window:
+                    kept.append(i)
+                    last = t
+            keep = rows[columns].iloc[kept]
         state.update((last,))
         expiry = (pd.Timestamp(last) + window).tz_localize(time_zone)
         state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
-        if kept:
-            yield rows.iloc[kept]
+        if len(keep):
+            yield keep
 
     return fn
 
