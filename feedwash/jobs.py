@@ -253,6 +253,11 @@ def store_id_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.store_id_near_duplicates(clean(spark, tables_dir))
 
 
+def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean categories that differ only in case or padding, with row counts."""
+    return audit.category_spelling_variants(clean(spark, tables_dir))
+
+
 def csv_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed CSV file: record shapes, blank lines, line endings and header check."""
     return audit.csv_shape_audit(table(spark, tables_dir, "feed_lines"))
@@ -306,6 +311,11 @@ def run_history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landings.run_history_by_file(table(spark, tables_dir, "landed_files"), table(spark, tables_dir, "load_runs"))
 
 
+def load_attempt_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run times, failure rate and time to first success of load attempts, per source file."""
+    return landings.load_attempt_durations(table(spark, tables_dir, "landed_files"), table(spark, tables_dir, "load_runs"))
+
+
 def manifest_feed_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest rows without feed rows, and feed landings without a manifest row."""
     return landings.manifest_feed_mismatch(

@@ -356,8 +356,31 @@ _UNICODE_KEEP = "\\p{L}\\p{Nd} "
 CLEAN_LOCATIONS_KEEP_UNICODE_SQL = f"""WITH repaired AS ({_repaired(keep=_UNICODE_KEEP)})
 SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
 
+LOAD_ATTEMPT_DURATIONS_SQL = """WITH a AS (SELECT l.source_file, r.* EXCLUDE (source_file)
+  FROM load_runs r JOIN landed_files l ON r.file_id = l.file_id),
+s AS (SELECT source_file, count(*) AS attempts,
+  avg(epoch(finished_at) - epoch(started_at)) AS mean_seconds,
+  max(epoch(finished_at) - epoch(started_at)) AS max_seconds,
+  count(*) FILTER (WHERE status = 'failed') / count(*) AS failure_rate,
+  min(finished_at) FILTER (WHERE status = 'success') AS first_success
+  FROM a GROUP BY source_file),
+f AS (SELECT source_file, min(landed_at) AS first_landing FROM landed_files GROUP BY source_file)
+SELECT f.source_file, s.attempts, s.mean_seconds, s.max_seconds, s.failure_rate,
+  (epoch(s.first_success) - epoch(f.first_landing)) / 3600.0 AS hours_to_success
+FROM f JOIN s ON f.source_file = s.source_file"""
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""{CLEAN_CTE},
+c AS (SELECT product_category, count(*) AS n_rows,
+  translate(regexp_replace(product_category, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
+            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS folded
+  FROM clean WHERE product_category IS NOT NULL GROUP BY product_category),
+v AS (SELECT *, count(*) OVER (PARTITION BY folded) AS variants FROM c)
+SELECT product_category, folded, variants, n_rows FROM v WHERE variants > 1"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "load_attempt_durations": LOAD_ATTEMPT_DURATIONS_SQL,
+    "category_spelling_variants": CATEGORY_SPELLING_VARIANTS_SQL,
     "read_raw_csv_feed": READ_RAW_CSV_FEED_SQL,
     "read_feed_from_object_store": READ_FEED_FROM_OBJECT_STORE_SQL,
     "csv_shape_audit": CSV_SHAPE_AUDIT_SQL,

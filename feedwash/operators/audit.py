@@ -101,6 +101,26 @@ def store_id_near_duplicates(clean: DataFrame) -> DataFrame:
     return out.where(F.col("variants") > 1).select("store_id", "folded", "variants", "n_rows")
 
 
+def category_spelling_variants(clean: DataFrame) -> DataFrame:
+    """Clean categories that differ from another only in letter case or surrounding blanks.
+
+    The folded form trims every kind of surrounding whitespace and upper-cases
+    ASCII letters. One row per category spelling whose folded form has more
+    than one spelling, with its clean row count.
+    """
+    cats = clean.where(F.col("product_category").isNotNull()).groupBy("product_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows")
+    )
+    folded = F.translate(
+        F.regexp_replace(F.col("product_category"), "^\\s+|\\s+$", ""),
+        "abcdefghijklmnopqrstuvwxyz",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    )
+    cats = cats.withColumn("folded", folded)
+    out = cats.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("folded")).cast("bigint"))
+    return out.where(F.col("variants") > 1).select("product_category", "folded", "variants", "n_rows")
+
+
 def csv_shape_audit(lines: DataFrame, n_fields: int = len(RAW_COLUMNS), header: str = FEED_HEADER) -> DataFrame:
     """Per file of a line table: records, short and long records, blank lines, CRLF, header check."""
     data = F.col("line_no") > 1
@@ -119,6 +139,7 @@ def csv_shape_audit(lines: DataFrame, n_fields: int = len(RAW_COLUMNS), header:
 
 __all__ = [
     "FEED_HEADER",
+    "category_spelling_variants",
     "RAW_COLUMNS",
     "clean_row_lineage",
     "csv_shape_audit",

@@ -156,6 +156,31 @@ def run_history_by_file(landed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def load_attempt_durations(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per source file: finished attempts' mean and longest run time, failure rate, time to success.
+
+    Run time is finished_at minus started_at in seconds over attempts that
+    finished. hours_to_success is the time from the file's first landing to its
+    first successful finish, NULL when it never succeeded.
+    """
+    file_of = landed.select("file_id", F.col("source_file").alias("__file"))
+    tried = runs.join(file_of, "file_id").drop("source_file").withColumnRenamed("__file", "source_file")
+    seconds = F.expr("timestampdiff(MICROSECOND, started_at, finished_at)") / 1e6
+    stats = tried.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(seconds).alias("max_seconds"),
+        (F.count(F.when(F.col("status") == "failed", 1)) / F.count(F.lit(1))).alias("failure_rate"),
+        F.min(F.when(F.col("status") == "success", F.col("finished_at"))).alias("__first_success"),
+    )
+    first_landing = landed.groupBy("source_file").agg(F.min("landed_at").alias("__first_landing"))
+    out = first_landing.join(stats, "source_file")
+    to_success = F.expr("timestampdiff(MICROSECOND, __first_landing, __first_success)") / 3.6e9
+    return out.select(
+        "source_file", "attempts", "mean_seconds", "max_seconds", "failure_rate", to_success.alias("hours_to_success")
+    )
+
+
 def manifest_feed_mismatch(landed: DataFrame, feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Manifest rows no feed landing or line file matches, and feed landings the manifest lacks."""
     feed_landings = feed.groupBy(*LANDING).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
@@ -183,6 +208,7 @@ __all__ = [
     "date_coverage_by_landing",
     "landing_rows",
     "late_arrivals_by_file",
+    "load_attempt_durations",
     "latest_landing_rows",
     "manifest_feed_mismatch",
     "null_safe_equal",
