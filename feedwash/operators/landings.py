@@ -41,26 +41,34 @@ def relanded_file_changes(feed: DataFrame) -> DataFrame:
     """For re-landed files, raw rows each landing added or dropped against the one before.
 
     Both landings are compared as multisets of the nine raw fields, NULL equal
-    to NULL; ``n`` is the excess count.
+    to NULL; ``n`` is the excess count. The landing list (a few rows per file)
+    marks each landing with the next landing of its file and whether it has a
+    previous one; joining it to the feed keeps only files landed more than once
+    (a small share; AQE broadcasts the list). Each landing's row counts then
+    serve twice: added to its own comparison and subtracted from the next
+    landing's, emitted as two rows by one ``explode``. One grouping sums them,
+    so the feed is read once and no null-safe join is needed.
     """
-    counts = feed.groupBy(*LANDING, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     landings = feed.select(*LANDING).distinct()
-    nxt = landings.withColumn(
-        "next_loaded_at", F.lead("loaded_at").over(Window.partitionBy("source_file").orderBy("loaded_at"))
-    ).where(F.col("next_loaded_at").isNotNull())
-    later = counts.join(
-        nxt.select("source_file", F.col("next_loaded_at").alias("loaded_at")), on=list(LANDING), how="left_semi"
+    order = Window.partitionBy("source_file").orderBy("loaded_at")
+    marked = landings.select(
+        *LANDING,
+        F.lead("loaded_at").over(order).alias("__next"),
+        F.lag("loaded_at").over(order).isNotNull().alias("__has_previous"),
+    ).where(F.col("__next").isNotNull() | F.col("__has_previous"))
+    rows = feed.join(marked, list(LANDING))
+    counts = rows.groupBy(*LANDING, "__next", "__has_previous", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    roles = F.filter(
+        F.array(
+            F.when(F.col("__has_previous"), F.struct(F.col("loaded_at").alias("t"), F.col("__n").alias("d"))),
+            F.when(F.col("__next").isNotNull(), F.struct(F.col("__next").alias("t"), (-F.col("__n")).alias("d"))),
+        ),
+        lambda x: x.isNotNull(),
     )
-    earlier = counts.join(nxt, on=list(LANDING), how="inner").select(
-        "source_file", F.col("next_loaded_at").alias("loaded_at"), *RAW_COLUMNS, F.col("n").alias("n_before")
+    exploded = counts.select("source_file", *RAW_COLUMNS, F.explode(roles).alias("__role"))
+    diff = exploded.groupBy("source_file", F.col("__role.t").alias("loaded_at"), *RAW_COLUMNS).agg(
+        F.sum("__role.d").alias("d")
     )
-    a, b = later.alias("a"), earlier.alias("b")
-    cond = (F.col("a.source_file") == F.col("b.source_file")) & (F.col("a.loaded_at") == F.col("b.loaded_at"))
-    for c in RAW_COLUMNS:
-        cond = cond & F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`"))
-    joined = a.join(b, cond, "full_outer")
-    pick = [F.coalesce(F.col(f"a.`{c}`"), F.col(f"b.`{c}`")).alias(c) for c in (*LANDING, *RAW_COLUMNS)]
-    diff = joined.select(*pick, (F.coalesce(F.col("a.n"), F.lit(0)) - F.coalesce(F.col("b.n_before"), F.lit(0))).alias("d"))
     diff = diff.where(F.col("d") != 0)
     return diff.select(
         "source_file",

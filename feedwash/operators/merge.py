@@ -26,9 +26,23 @@ def _null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], h
     return left.join(right, cond, how)
 
 
+def _sides(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per distinct value of ``columns`` over both frames, flagged by side.
+
+    A grouping treats NULL as equal to NULL, so comparing whole rows needs no
+    null-safe join: the union is shuffled once on the columns, with map-side
+    partial aggregation merging copies first.
+    """
+    tagged = new.select(*columns, F.lit(True).alias("__new"), F.lit(False).alias("__old")).unionByName(
+        old.select(*columns, F.lit(False).alias("__new"), F.lit(True).alias("__old"))
+    )
+    return tagged.groupBy(*columns).agg(F.max("__new").alias("__new"), F.max("__old").alias("__old"))
+
+
 def new_rows(batch: DataFrame, loaded: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Distinct rows of ``batch`` not equal in ``columns`` to any row of ``loaded``."""
-    return _null_safe_join(batch.select(*columns).distinct(), loaded.select(*columns), columns, "left_anti")
+    sides = _sides(batch, loaded, columns)
+    return sides.where(F.col("__new") & ~F.col("__old")).select(*columns)
 
 
 def append_new_rows(loaded: DataFrame, batch: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -53,16 +67,8 @@ def upsert_by_key(loaded: DataFrame, batch: DataFrame, key: Sequence[str] = SALE
 def change_set(new: DataFrame, loaded: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Rows a full load would insert (in ``new`` only) and delete (in ``loaded`` only).
 
-    One null-safe full outer join on all columns; both sides are shuffled once.
+    Both tables are grouped together on all columns: one shuffle per side.
     """
-    n = new.select(*columns).distinct().withColumn("__in_new", F.lit(True)).alias("n")
-    t = loaded.select(*columns).distinct().withColumn("__in_old", F.lit(True)).alias("t")
-    cond = None
-    for c in columns:
-        term = F.col(f"n.{c}").eqNullSafe(F.col(f"t.{c}"))
-        cond = term if cond is None else cond & term
-    joined = n.join(t, cond, "full_outer")
-    values = [F.when(F.col("n.__in_new"), F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
-    change = F.when(F.col("t.__in_old").isNull(), F.lit("insert")).when(F.col("n.__in_new").isNull(), F.lit("delete"))
-    out = joined.select(*values, change.alias("change"))
-    return out.where(F.col("change").isNotNull())
+    sides = _sides(new, loaded, columns)
+    change = F.when(~F.col("__old"), F.lit("insert")).when(~F.col("__new"), F.lit("delete"))
+    return sides.select(*columns, change.alias("change")).where(F.col("change").isNotNull())
