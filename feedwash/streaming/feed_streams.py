@@ -19,7 +19,9 @@ executors and checkpoints it with the query.
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
+import zoneinfo
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -214,7 +216,8 @@ DEDUPE_STATE = "last_kept timestamp_ntz"
 
 
 def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
-    window = pd.Timedelta(seconds=window_seconds)
+    window = dt.timedelta(seconds=window_seconds)
+    zone = zoneinfo.ZoneInfo(time_zone)
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Per-group warnings from pandas concatenation inside the worker would
@@ -228,22 +231,20 @@ def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
         if not frames:
             return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        times = rows["loaded_at"].dt.to_pydatetime()
         if len(rows) == 1 and last is None:
-            keep = rows[columns]
-            last = rows["loaded_at"].iloc[0]
+            kept = [0]
+            last = times[0]
         else:
-            rows = rows.sort_values("loaded_at", kind="stable")
             kept = []
-            for i, t in enumerate(rows["loaded_at"].tolist()):
-                if last is None or t > last + window:
+            for i in sorted(range(len(times)), key=times.__getitem__):
+                if last is None or times[i] > last + window:
                     kept.append(i)
-                    last = t
-            keep = rows[columns].iloc[kept]
+                    last = times[i]
         state.update((last,))
-        expiry = (pd.Timestamp(last) + window).tz_localize(time_zone)
+        expiry = (last + window).replace(tzinfo=zone)
         state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
-        if len(keep):
-            yield keep
+        yield rows.iloc[kept][columns]
 
     return fn
 

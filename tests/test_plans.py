@@ -51,3 +51,22 @@ def test_stripping_keeps_only_number_characters(spark):
     junk = string.printable + "€£¥"
     df = spark.createDataFrame([(junk,)], "x string")
     assert df.select(money_text(F.col("x"))).collect()[0][0] == "0123456789-."
+
+
+def test_clean_from_csv_one_exchange(spark, tmp_path):
+    from feedwash.sources.csv import read_raw_csv
+
+    (tmp_path / "feed.csv").write_text("STORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date\nA1,X,Y,1,$1,$1,$0,$1,2022-01-01\n")
+    plan = _plan(clean_table(read_raw_csv(spark, str(tmp_path))))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan
+
+
+def test_clean_ignores_row_order_and_partitioning(spark, sf_tiny):
+    raw = jobs.table(spark, sf_tiny, "txn_feed").select(*RAW_COLUMNS)
+    base = sorted(map(tuple, clean_table(raw).collect()), key=str)
+    shuffled = raw.orderBy(F.rand(7)).repartition(5)
+    assert sorted(map(tuple, clean_table(shuffled).collect()), key=str) == base
+    assert sorted(map(tuple, clean_table(raw.union(raw)).collect()), key=str) == base
+    as_text = clean_table(raw).toDF(*RAW_COLUMNS).selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in RAW_COLUMNS])
+    assert sorted(map(tuple, clean_table(as_text).collect()), key=str) == base
