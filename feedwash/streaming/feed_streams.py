@@ -218,6 +218,7 @@ DEDUPE_STATE = "last_kept timestamp_ntz"
 def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
     window = dt.timedelta(seconds=window_seconds)
     zone = zoneinfo.ZoneInfo(time_zone)
+    values = columns[:-1]
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Per-group warnings from pandas concatenation inside the worker would
@@ -226,25 +227,27 @@ def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        # Rows of one group differ only in arrival time, so only the distinct
+        # times are kept while the chunks stream past: memory is bounded by the
+        # landings in the micro-batch, however many copies a row has.
+        times: set = set()
+        for chunk in batches:
+            times.update(chunk["loaded_at"].dt.to_pydatetime())
+        if not times:
             return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        times = rows["loaded_at"].dt.to_pydatetime()
-        if len(rows) == 1 and last is None:
-            kept = [0]
-            last = times[0]
-        else:
-            kept = []
-            for i in sorted(range(len(times)), key=times.__getitem__):
-                if last is None or times[i] > last + window:
-                    kept.append(i)
-                    last = times[i]
+        last = state.get[0] if state.exists else None
+        kept = []
+        for t in sorted(times):
+            if last is None or t > last + window:
+                kept.append(t)
+                last = t
         state.update((last,))
         expiry = (last + window).replace(tzinfo=zone)
         state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
-        yield rows.iloc[kept][columns]
+        if kept:
+            out = pd.DataFrame([list(key)] * len(kept), columns=values)
+            out["loaded_at"] = pd.Series(kept, dtype="datetime64[us]")
+            yield out[columns]
 
     return fn
 
