@@ -1,7 +1,8 @@
 """Command line for the daily full load.
 
-    spark-submit -m feedwash full-load --source /landing/feed.csv --parquet-target /warehouse/clean
-    spark-submit -m feedwash full-load --bucket bronze --key raw/feed.csv --endpoint http://store:9000 \\
+    python -m feedwash full-load --source /landing/feed.csv --parquet-target /warehouse/clean
+    spark-submit --py-files feedwash.zip feedwash/__main__.py full-load --bucket bronze \\
+        --key raw/feed.csv --endpoint http://store:9000 \\
         --jdbc-url jdbc:postgresql://db:5432/sales --jdbc-table public.clean_txns
 
 Store credentials come from ``AWS_ACCESS_KEY_ID`` and ``AWS_SECRET_ACCESS_KEY``

@@ -26,7 +26,7 @@ from feedwash.operators import audit, counts, landings, merge, sales
 from feedwash.operators.columns import normalize_names, order_columns, require_keys
 from feedwash.operators.graph import store_components
 from feedwash.plans.full_load import ParquetSink, run_full_load
-from feedwash.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS, RETAIL_SPEC, clean_table, repair_rows, retail_spec
+from feedwash.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS, RETAIL_SPEC, clean_table, keys_present, repair_rows, retail_spec
 from feedwash.session import balance_partitions, scratch_path
 from feedwash.sources.csv import land_raw, parse_csv_lines, raw_schema, read_raw_csv
 from feedwash.sources.parquet import read_partitioned_snapshot, write_parquet_snapshot, write_partitioned_snapshot
@@ -186,9 +186,19 @@ def top_products_by_store_sales(spark: SparkSession, tables_dir: str) -> DataFra
     return sales.top_products_by_store(clean(spark, tables_dir), 10)
 
 
+def keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired feed rows that pass the key filter, copies not yet merged.
+
+    Questions about which values occur together (which products a store sold,
+    which locations it was seen at) have the same answer on these rows as on
+    the clean table, without the shuffle that merges whole-row copies.
+    """
+    return repair_rows(feed(spark, tables_dir), RETAIL_SPEC).where(keys_present(RETAIL_SPEC))
+
+
 def approx_distinct_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct products per store."""
-    return sales.approx_distinct_products_per_store(clean(spark, tables_dir))
+    """Estimated distinct products per store, one sketch per store, no row de-duplication."""
+    return sales.approx_distinct_products_per_store(keyed_rows(spark, tables_dir))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +237,7 @@ def fill_missing_category_from_product(spark: SparkSession, tables_dir: str) ->
 
 def location_spelling_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected clusters of stores and cleaned locations seen together."""
-    return store_components(clean(spark, tables_dir).select("store_id", "store_location"))
+    return store_components(keyed_rows(spark, tables_dir).select("store_id", "store_location"))
 
 
 # ---------------------------------------------------------------- audits

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwash.plans.spec import CLEAN_COLUMNS, KEY_COLUMNS, RAW_COLUMNS
 
@@ -45,11 +44,3 @@ def dedupe_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     if columns is None:
         return df.distinct()
     return df.dropDuplicates(list(columns))
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    """Join condition equating ``columns`` of two frames, NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwash.functions.parse import parse_date
-from feedwash.operators.columns import null_safe_equal
 from feedwash.operators.counts import clean_groups
 from feedwash.plans.spec import RAW_COLUMNS, RETAIL_SPEC, CleanSpec
 
@@ -219,7 +218,6 @@ __all__ = [
     "load_attempt_durations",
     "latest_landing_rows",
     "manifest_feed_mismatch",
-    "null_safe_equal",
     "pending_landings",
     "per_file_reconcile",
     "relanded_file_changes",
