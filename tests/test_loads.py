@@ -164,3 +164,21 @@ def test_run_lock_and_retry(spark):
     with pytest.raises(ZeroDivisionError):
         run_with_retry(lambda: (calls.append(1), 1 / 0), retries=1)
     assert len(calls) == 2
+
+
+def test_incremental_load_records_attempts_and_reruns_harmlessly(spark, sf_tiny):
+    from feedwash.jobs_sql import INCREMENTAL_LOAD_PENDING_SQL
+    from feedwash.plans.incremental import incremental_load, read_run_log
+
+    target = _staged(spark, sf_tiny, partitioned=False)
+    log = _new_dir("run-log-")
+    args = (jobs.feed(spark, sf_tiny), jobs.table(spark, sf_tiny, "landed_files"), jobs.table(spark, sf_tiny, "load_runs"))
+    processed = incremental_load(spark, *args, target, log)
+    assert processed > 0
+    attempts = read_run_log(spark, log).collect()
+    assert len(attempts) == processed
+    assert {a["status"] for a in attempts} == {"success"} and all(a["finished_at"] >= a["started_at"] for a in attempts)
+    first = canon(read_target(spark, target).collect())
+    assert incremental_load(spark, *args, target, log) == 0
+    assert canon(read_target(spark, target).collect()) == first
+    assert_matches_sql(read_target(spark, target), sf_tiny, INCREMENTAL_LOAD_PENDING_SQL)
