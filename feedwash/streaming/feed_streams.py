@@ -12,7 +12,7 @@ writer is exactly-once across restarts from its checkpoint:
 State is kept bounded where the job allows: per-landing state is evicted by a
 watermark on ``loaded_at``, the late-sales job forgets a row once no copy of it
 can still count, and the 48-hour dedupe drops its state when its window ends.
-Only the whole-feed dedupe keeps every distinct clean row, because its contract
+Only the whole-feed dedupe keeps every distinct clean row, because its rule
 has no time bound; Spark spreads that state over the shuffle partitions of the
 executors and checkpoints it with the query.
 """
