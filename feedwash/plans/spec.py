@@ -57,7 +57,12 @@ KEY_COLUMNS = ("store_id", "product_id")
 
 @dataclass(frozen=True)
 class FieldRule:
-    """How one clean column is made from one raw column."""
+    """How one clean column is made from one raw column.
+
+    ``repair`` must map NULL to NULL, as every repair in ``feedwash.functions``
+    does; ``clean_table`` relies on it to drop rows whose raw key is NULL
+    before any repair runs.
+    """
 
     source: str
     target: str
@@ -162,5 +167,11 @@ def clean_table(df: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
     text case-sensitive; amounts compare as numbers, so ``$40`` and ``$40.00``
     merge.
     """
-    repaired = repair_rows(df, spec)
+    raw_keys = F.lit(True)
+    for r in spec.rules:
+        if r.required:
+            raw_keys = raw_keys & F.col(r.source).isNotNull()
+    # A NULL raw key stays NULL after its repair, so those rows are dropped at
+    # the scan (the condition is pushed to Parquet) before any repair runs.
+    repaired = repair_rows(df.where(raw_keys), spec)
     return repaired.na.drop(how="any", subset=list(spec.required)).distinct().select(*spec.targets)
