@@ -163,6 +163,16 @@ def preview_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.preview(clean(spark, tables_dir), 10, order_by=list(CLEAN_COLUMNS))
 
 
+def quarantine_by_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per landing and reason, with the landing's raw rows."""
+    return audit.quarantine_by_landing(table(spark, tables_dir, "txn_feed"))
+
+
+def daily_sales_change_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and sale date of the feed, rows and sales before and after a date-level reload."""
+    return merge.daily_sales_change(table(spark, tables_dir, "loaded_txns"), clean(spark, tables_dir))
+
+
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows dropped for a missing key, with the reason."""
     return audit.quarantine_rejected_rows(feed(spark, tables_dir))

@@ -377,8 +377,27 @@ c AS (SELECT product_category, count(*) AS n_rows,
 v AS (SELECT *, count(*) OVER (PARTITION BY folded) AS variants FROM c)
 SELECT product_category, folded, variants, n_rows FROM v WHERE variants > 1"""
 
+QUARANTINE_BY_LANDING_SQL = """WITH r AS (SELECT source_file, loaded_at,
+    nullif(trim(STORE_ID, ' '), '') IS NULL AS s_null,
+    nullif(regexp_replace(PRODUCT_ID, '[^0-9]+', '', 'g'), '') IS NULL AS p_null FROM txn_feed)
+SELECT source_file, loaded_at, count(*) AS raw_rows,
+  count(*) FILTER (WHERE s_null AND NOT p_null) AS no_store_id,
+  count(*) FILTER (WHERE p_null AND NOT s_null) AS no_product_id,
+  count(*) FILTER (WHERE s_null AND p_null) AS no_keys
+FROM r GROUP BY source_file, loaded_at HAVING count(*) FILTER (WHERE s_null OR p_null) > 0"""
+
+DAILY_SALES_CHANGE_AFTER_RELOAD_SQL = f"""{CLEAN_CTE},
+before AS (SELECT store_id, date, count(*) AS n, sum(sp) AS s FROM loaded_txns l
+  WHERE EXISTS (SELECT 1 FROM clean c WHERE c.date IS NOT DISTINCT FROM l.date) GROUP BY store_id, date),
+after AS (SELECT store_id, date, count(*) AS n, sum(sp) AS s FROM clean GROUP BY store_id, date)
+SELECT coalesce(a.store_id, b.store_id) AS store_id, coalesce(a.date, b.date) AS date,
+  coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, b.s AS sp_before, a.s AS sp_after
+FROM after a FULL JOIN before b ON a.store_id = b.store_id AND a.date IS NOT DISTINCT FROM b.date"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "quarantine_by_landing": QUARANTINE_BY_LANDING_SQL,
+    "daily_sales_change_after_reload": DAILY_SALES_CHANGE_AFTER_RELOAD_SQL,
     "load_attempt_durations": LOAD_ATTEMPT_DURATIONS_SQL,
     "category_spelling_variants": CATEGORY_SPELLING_VARIANTS_SQL,
     "read_raw_csv_feed": READ_RAW_CSV_FEED_SQL,

@@ -19,15 +19,34 @@ def quarantine_rejected_rows(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) ->
     reason is ``no_store_id``, ``no_product_id`` or ``no_keys``. Rows merged
     away as copies are not quarantined.
     """
+    return feed.withColumn("reason", _reason(spec)).where(F.col("reason").isNotNull())
+
+
+def _reason(spec: CleanSpec):
+    """Why a raw row lacks a key after repair, or NULL when it has both."""
     store_rule, product_rule = [r for r in spec.rules if r.required][:2]
     s_null = store_rule.repair(F.col(store_rule.source)).isNull()
     p_null = product_rule.repair(F.col(product_rule.source)).isNull()
-    reason = (
+    return (
         F.when(s_null & p_null, F.lit("no_keys"))
         .when(s_null, F.lit("no_store_id"))
         .when(p_null, F.lit("no_product_id"))
     )
-    return feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def quarantine_by_landing(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
+    """Per landing and reason, how many rows went to quarantine, and the landing's raw rows.
+
+    Shows which uploads lose keys, and how badly. One grouped pass over the feed.
+    """
+    with_reason = feed.select("source_file", "loaded_at", _reason(spec).alias("reason"))
+    per = with_reason.groupBy("source_file", "loaded_at").agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
+        F.count(F.when(F.col("reason") == "no_store_id", 1)).cast("bigint").alias("no_store_id"),
+        F.count(F.when(F.col("reason") == "no_product_id", 1)).cast("bigint").alias("no_product_id"),
+        F.count(F.when(F.col("reason") == "no_keys", 1)).cast("bigint").alias("no_keys"),
+    )
+    return per.where((F.col("no_store_id") + F.col("no_product_id") + F.col("no_keys")) > 0)
 
 
 def location_spellings_per_store(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
@@ -145,6 +164,7 @@ __all__ = [
     "csv_shape_audit",
     "junk_character_counts",
     "location_spellings_per_store",
+    "quarantine_by_landing",
     "quarantine_rejected_rows",
     "store_id_near_duplicates",
 ]

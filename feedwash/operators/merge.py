@@ -72,3 +72,26 @@ def change_set(new: DataFrame, loaded: DataFrame, columns: Sequence[str] = CLEAN
     sides = _sides(new, loaded, columns)
     change = F.when(~F.col("__old"), F.lit("insert")).when(~F.col("__new"), F.lit("delete"))
     return sides.select(*columns, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def daily_sales_change(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per (store_id, date) of the batch's dates: rows and sales before and after a date reload.
+
+    Before is the loaded table, after is the batch, which replaces those dates
+    whole. Both sides are stacked and grouped once; the set of batch dates is
+    small and is joined by AQE as a broadcast.
+    """
+    dates = batch.select("date").distinct()
+    before = _null_safe_join(loaded, dates, ["date"], "left_semi").select(
+        "store_id", "date", F.lit(1).alias("__b"), F.lit(0).alias("__a"), F.col("sp").alias("__sb"), F.lit(None).cast("double").alias("__sa")
+    )
+    after = batch.select(
+        "store_id", "date", F.lit(0).alias("__b"), F.lit(1).alias("__a"), F.lit(None).cast("double").alias("__sb"), F.col("sp").alias("__sa")
+    )
+    out = before.unionByName(after).groupBy("store_id", "date").agg(
+        F.sum("__b").cast("bigint").alias("rows_before"),
+        F.sum("__a").cast("bigint").alias("rows_after"),
+        F.sum("__sb").alias("sp_before"),
+        F.sum("__sa").alias("sp_after"),
+    )
+    return out
