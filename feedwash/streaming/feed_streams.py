@@ -52,6 +52,19 @@ def landing_schema(spec: CleanSpec = RETAIL_SPEC) -> StructType:
     return raw_schema(spec.sources).add("source_file", "string").add("loaded_at", "timestamp_ntz")
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session sharing ``spark``'s context, for streams with ``state_partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` on its first run and keeps it for the life
+    of its checkpoint. Choosing it here, on a derived session, leaves the
+    caller's session settings untouched.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def read_landings(
     spark: SparkSession, landing_dir: str, spec: CleanSpec = RETAIL_SPEC, fmt: str = "parquet", files_per_batch: int = 1
 ) -> DataFrame:
@@ -289,6 +302,7 @@ __all__ = [
     "daily_sales_view",
     "landing_schema",
     "read_landings",
+    "stream_session",
     "run_metrics_view",
     "stream_clean",
     "stream_daily_sales",
