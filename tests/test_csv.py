@@ -96,6 +96,7 @@ def test_line_splitting_rules(spark):
 
 
 def test_shape_audit(spark):
+    # A made-up file: BOM header, CRLF endings, a short, a blank, a blank-looking and a long line.
     text = "\ufeffSTORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date\r\na,b\r\n\r\n   \r\n1,2,3,4,5,6,7,8,9,10\r\n1,2,3,4,5,6,7,8,9\r"
     out = csv_shape_audit(_lines_df(spark, text)).collect()[0].asDict()
     assert out == {

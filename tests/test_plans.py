@@ -56,6 +56,7 @@ def test_stripping_keeps_only_number_characters(spark):
 def test_clean_from_csv_one_exchange(spark, tmp_path):
     from feedwash.sources.csv import read_raw_csv
 
+    # A made-up one-row feed file.
     (tmp_path / "feed.csv").write_text("STORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date\nA1,X,Y,1,$1,$1,$0,$1,2022-01-01\n")
     plan = _plan(clean_table(read_raw_csv(spark, str(tmp_path))))
     assert plan.count("Exchange hashpartitioning") == 1
