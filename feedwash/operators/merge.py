@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwash.plans.spec import CLEAN_COLUMNS
@@ -78,11 +78,11 @@ def daily_sales_change(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     """Per (store_id, date) of the batch's dates: rows and sales before and after a date reload.
 
     Before is the loaded table, after is the batch, which replaces those dates
-    whole. Both sides are stacked and grouped once; the set of batch dates is
-    small and is joined by AQE as a broadcast.
+    whole. Both sides are stacked and grouped once per (store, date); a window
+    over each date's groups (at most one per store) then keeps the dates the
+    batch holds. Each side is read once.
     """
-    dates = batch.select("date").distinct()
-    before = _null_safe_join(loaded, dates, ["date"], "left_semi").select(
+    before = loaded.select(
         "store_id", "date", F.lit(1).alias("__b"), F.lit(0).alias("__a"), F.col("sp").alias("__sb"), F.lit(None).cast("double").alias("__sa")
     )
     after = batch.select(
@@ -94,4 +94,5 @@ def daily_sales_change(loaded: DataFrame, batch: DataFrame) -> DataFrame:
         F.sum("__sb").alias("sp_before"),
         F.sum("__sa").alias("sp_after"),
     )
-    return out
+    marked = out.withColumn("__in_batch", F.max(F.col("rows_after")).over(Window.partitionBy("date")) > 0)
+    return marked.where(F.col("__in_batch")).drop("__in_batch")
