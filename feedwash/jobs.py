@@ -268,6 +268,11 @@ def clean_row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.clean_row_lineage(feed(spark, tables_dir))
 
 
+def store_location_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and month, the main cleaned location and whether it changed from the month before."""
+    return audit.store_location_drift(clean(spark, tables_dir))
+
+
 def store_id_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean store ids differing only in case or blanks."""
     return audit.store_id_near_duplicates(clean(spark, tables_dir))

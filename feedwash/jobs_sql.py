@@ -394,8 +394,18 @@ SELECT coalesce(a.store_id, b.store_id) AS store_id, coalesce(a.date, b.date) AS
   coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, b.s AS sp_before, a.s AS sp_after
 FROM after a FULL JOIN before b ON a.store_id = b.store_id AND a.date IS NOT DISTINCT FROM b.date"""
 
+STORE_LOCATION_DRIFT_SQL = f"""{CLEAN_CTE},
+c AS (SELECT store_id, strftime(date, '%Y-%m') AS sale_month, store_location, count(*) AS n FROM clean
+      WHERE date IS NOT NULL AND store_location IS NOT NULL GROUP BY ALL),
+m AS (SELECT store_id, sale_month, arg_min(store_location, (-n, store_location)) AS main_location, sum(n) AS n_rows
+      FROM c GROUP BY store_id, sale_month),
+p AS (SELECT *, lag(main_location) OVER (PARTITION BY store_id ORDER BY sale_month) AS previous_location FROM m)
+SELECT store_id, sale_month, main_location, CAST(n_rows AS BIGINT) AS n_rows, previous_location,
+  CASE WHEN previous_location IS NOT NULL THEN main_location <> previous_location END AS changed FROM p"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "store_location_drift": STORE_LOCATION_DRIFT_SQL,
     "quarantine_by_landing": QUARANTINE_BY_LANDING_SQL,
     "daily_sales_change_after_reload": DAILY_SALES_CHANGE_AFTER_RELOAD_SQL,
     "load_attempt_durations": LOAD_ATTEMPT_DURATIONS_SQL,

@@ -72,6 +72,27 @@ def location_spellings_per_store(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC)
     return out.select("store_id", "raw_spellings", "clean_locations", F.col("__top.loc").alias("top_location"))
 
 
+def store_location_drift(clean: DataFrame) -> DataFrame:
+    """Per store and sale month: the main cleaned location, last month's, and whether it changed.
+
+    The main location is the one on most of the month's clean rows, ties to
+    the smallest by code point; rows without a date or location are left out.
+    Counts are grouped per (store, month, location) first, so the window that
+    looks back one month runs over at most one row per store and month.
+    """
+    dated = clean.where(F.col("date").isNotNull() & F.col("store_location").isNotNull())
+    month = F.date_format("date", "yyyy-MM").alias("sale_month")
+    counts = dated.groupBy("store_id", month, "store_location").agg(F.count(F.lit(1)).alias("__n"))
+    main = counts.groupBy("store_id", "sale_month").agg(
+        F.min(F.struct((-F.col("__n")).alias("neg_n"), F.col("store_location").alias("loc"))).alias("__m"),
+        F.sum("__n").cast("bigint").alias("n_rows"),
+    ).select("store_id", "sale_month", F.col("__m.loc").alias("main_location"), "n_rows")
+    previous = F.lag("main_location").over(Window.partitionBy("store_id").orderBy("sale_month"))
+    out = main.withColumn("previous_location", previous)
+    changed = F.when(F.col("previous_location").isNotNull(), F.col("main_location") != F.col("previous_location"))
+    return out.withColumn("changed", changed)
+
+
 def junk_character_counts(feed: DataFrame, allowed: str = ASCII_ALNUM_SPACE) -> DataFrame:
     """Per character the location repair deletes: its code point, occurrences and rows.
 
@@ -167,4 +188,5 @@ __all__ = [
     "quarantine_by_landing",
     "quarantine_rejected_rows",
     "store_id_near_duplicates",
+    "store_location_drift",
 ]
