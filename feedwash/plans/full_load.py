@@ -10,6 +10,7 @@ scanned a second time for the preview or the write.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -59,11 +60,15 @@ def run_full_load(
     spec: CleanSpec = RETAIL_SPEC,
     preview_rows: int = 10,
     before_write: Callable[[DataFrame], None] | None = None,
+    rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Clean ``raw`` into ``sink`` as a full load; returns raw, clean and removed counts.
 
     ``before_write`` is called with the counted clean table just before the
-    target is replaced, for checks that may veto the write by raising.
+    target is replaced, for checks that may veto the write by raising. The
+    persisted table keeps the session's shuffle partition count, so before the
+    write it is narrowed (``coalesce``, no shuffle) to about one partition per
+    ``rows_per_file`` clean rows, using the count already taken.
     """
     seen = Observation("raw_rows")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -75,7 +80,8 @@ def run_full_load(
             show_preview(clean, preview_rows, order_by=list(spec.targets))
         if before_write is not None:
             before_write(clean)
-        sink.write(clean)
+        wanted = max(1, math.ceil(clean_rows / rows_per_file))
+        sink.write(clean.coalesce(wanted) if wanted < clean.rdd.getNumPartitions() else clean)
     finally:
         clean.unpersist()
     return spark.createDataFrame([(raw_rows, clean_rows, raw_rows - clean_rows)], COUNTS_SCHEMA)
