@@ -403,8 +403,36 @@ p AS (SELECT *, lag(main_location) OVER (PARTITION BY store_id ORDER BY sale_mon
 SELECT store_id, sale_month, main_location, CAST(n_rows AS BIGINT) AS n_rows, previous_location,
   CASE WHEN previous_location IS NOT NULL THEN main_location <> previous_location END AS changed FROM p"""
 
+# Connected components by label propagation: each step sends the labels that
+# just changed to neighbours and keeps a label only when it is smaller.
+LOCATION_SPELLING_CLUSTERS_SQL = f"""WITH RECURSIVE
+keyed AS (SELECT store_id, store_location FROM ({REPAIRED}) WHERE store_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (SELECT DISTINCT store_id, store_location FROM keyed),
+stores AS (SELECT DISTINCT store_id FROM pairs),
+links AS (SELECT DISTINCT 's' || store_id AS a, 'l' || store_location AS b FROM pairs WHERE store_location IS NOT NULL),
+edges AS (SELECT a AS src, b AS dst FROM links UNION ALL SELECT b, a FROM links),
+nodes AS (SELECT 's' || store_id AS node, store_id AS label FROM stores
+          UNION ALL SELECT DISTINCT 'l' || store_location, NULL FROM pairs WHERE store_location IS NOT NULL),
+lab(node, label) USING KEY (node) AS (
+  SELECT node, label FROM nodes
+  UNION
+  (SELECT e.dst, min(w.label)
+   FROM lab w JOIN edges e ON w.node = e.src
+   JOIN recurring.lab cur ON cur.node = e.dst
+   WHERE w.label IS NOT NULL
+   GROUP BY e.dst, cur.label
+   HAVING cur.label IS NULL OR min(w.label) < cur.label)
+),
+sc AS (SELECT substr(node, 2) AS store_id, label AS cluster FROM lab WHERE node LIKE 's%'),
+lc AS (SELECT DISTINCT substr(node, 2) AS loc, label AS cluster FROM lab WHERE node LIKE 'l%')
+SELECT sc.store_id, sc.cluster,
+  (SELECT count(*) FROM sc s2 WHERE s2.cluster = sc.cluster) AS n_stores,
+  (SELECT count(*) FROM lc WHERE lc.cluster = sc.cluster) AS n_locations
+FROM sc"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "location_spelling_clusters": LOCATION_SPELLING_CLUSTERS_SQL,
     "store_location_drift": STORE_LOCATION_DRIFT_SQL,
     "quarantine_by_landing": QUARANTINE_BY_LANDING_SQL,
     "daily_sales_change_after_reload": DAILY_SALES_CHANGE_AFTER_RELOAD_SQL,
