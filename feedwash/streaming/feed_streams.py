@@ -225,42 +225,54 @@ def daily_sales_view(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-DEDUPE_STATE = "last_kept timestamp_ntz"
+DEDUPE_STATE = "entries map<string,bigint>"
+ROW_KEY = "__row"
+BUCKET = "__bucket"
 
 
-def _dedupe_group(window_seconds: int, columns: list[str], time_zone: str):
-    window = dt.timedelta(seconds=window_seconds)
+def _dedupe_bucket(window_seconds: int, columns: list[str], time_zone: str):
+    window = window_seconds * 1_000_000
     zone = zoneinfo.ZoneInfo(time_zone)
-    values = columns[:-1]
+    epoch = dt.datetime(1970, 1, 1)
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Per-group warnings from pandas concatenation inside the worker would
-        # otherwise be printed once per distinct row.
+        # otherwise be printed once per call.
         warnings.simplefilter("ignore", FutureWarning)
         if state.hasTimedOut:
             state.remove()
             return
-        # Rows of one group differ only in arrival time, so only the distinct
-        # times are kept while the chunks stream past: memory is bounded by the
-        # landings in the micro-batch, however many copies a row has.
-        times: set = set()
-        for chunk in batches:
-            times.update(chunk["loaded_at"].dt.to_pydatetime())
-        if not times:
+        # Copies of a row differ only in arrival time: each chunk is reduced to
+        # its distinct (row, time) pairs as it streams past, so memory is bounded
+        # by distinct rows and landings, however many copies a row has.
+        parts = [b.drop_duplicates(subset=[ROW_KEY, "loaded_at"]) for b in batches if len(b)]
+        if not parts:
             return
-        last = state.get[0] if state.exists else None
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        rows = rows.drop_duplicates(subset=[ROW_KEY, "loaded_at"])
+        micros = rows["loaded_at"].values.astype("datetime64[us]").astype("int64")
+        order = micros.argsort(kind="stable")
+        entries = dict(state.get[0]) if state.exists else {}
+        row_keys = rows[ROW_KEY].tolist()
         kept = []
-        for t in sorted(times):
+        for i in order.tolist():
+            k, t = row_keys[i], int(micros[i])
+            last = entries.get(k)
             if last is None or t > last + window:
-                kept.append(t)
-                last = t
-        state.update((last,))
-        expiry = (last + window).replace(tzinfo=zone)
-        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
+                kept.append(i)
+                entries[k] = t
+        # Arrivals are in order, so a row last kept more than a window before
+        # the newest arrival can no longer drop a later copy: forget it.
+        newest = int(micros.max())
+        entries = {k: v for k, v in entries.items() if v + window >= newest}
+        if entries:
+            state.update((entries,))
+            expiry = epoch + dt.timedelta(microseconds=max(entries.values()) + window)
+            state.setTimeoutTimestamp(int(expiry.replace(tzinfo=zone).timestamp() * 1000) + 1)
+        else:
+            state.remove()
         if kept:
-            out = pd.DataFrame([list(key)] * len(kept), columns=values)
-            out["loaded_at"] = pd.Series(kept, dtype="datetime64[us]")
-            yield out[columns]
+            yield rows.iloc[kept][columns]
 
     return fn
 
@@ -270,21 +282,30 @@ def stream_dedupe_within_window(
     out: StreamPaths,
     spec: CleanSpec = RETAIL_SPEC,
     window_hours: int = 48,
+    buckets: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Drop clean copies that arrive within ``window_hours`` of the latest kept copy.
 
     Among rows equal in all clean columns, taken in ``loaded_at`` order, the
     first is kept, and each later one is kept only when it arrives more than
-    the window after the latest kept copy. State is one timestamp per distinct
-    row and is dropped when the watermark passes the end of its window.
+    the window after the latest kept copy; equal rows arriving together are
+    kept once. Rows are grouped into ``buckets`` by a hash of their values
+    (default: 64 per state partition), so one Python call serves many rows;
+    a bucket's state maps each row kept within the last window to its arrival
+    time, and is dropped when the watermark passes the end of its last window.
+    Arrivals must come in ``loaded_at`` order, as landings do.
     """
     keyed = repair_rows(raw, spec, keep=("loaded_at",)).where(keys_present(spec))
     schema = StructType([*keyed.schema.fields])
-    time_zone = raw.sparkSession.conf.get("spark.sql.session.timeZone")
-    grouped = with_arrival(keyed).withWatermark(ARRIVAL, "0 seconds").groupBy(*spec.targets)
+    session = raw.sparkSession
+    time_zone = session.conf.get("spark.sql.session.timeZone")
+    n_buckets = buckets or 64 * int(session.conf.get("spark.sql.shuffle.partitions"))
+    row_key = F.to_json(F.struct(*[F.col(c) for c in spec.targets]), {"ignoreNullFields": "false"})
+    tagged = keyed.withColumn(ROW_KEY, row_key).withColumn(BUCKET, F.pmod(F.xxhash64(ROW_KEY), F.lit(n_buckets)))
+    grouped = with_arrival(tagged).withWatermark(ARRIVAL, "0 seconds").groupBy(BUCKET)
     kept = grouped.applyInPandasWithState(
-        _dedupe_group(window_hours * 3600, keyed.columns, time_zone),
+        _dedupe_bucket(window_hours * 3600, keyed.columns, time_zone),
         schema,
         DEDUPE_STATE,
         "append",
