@@ -133,3 +133,13 @@ def test_stream_dedupe_within_window(spark):
     assert canon(got) == canon(expected)
     s1 = sorted(r["loaded_at"] for r in got if r["store_id"] == "S1")
     assert s1 == [T0, T0 + dt.timedelta(hours=96)]
+
+
+def test_stream_session_leaves_caller_settings(spark):
+    from feedwash.streaming.feed_streams import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    derived = stream_session(spark, 3)
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert derived.sparkContext is spark.sparkContext
