@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwash.llm import compression_quality, line_dedup, simhash, slot_table, template_leaks, toxicity, tree_bpe, url_rules
+from feedwash.llm import compression_quality, line_dedup, outlier_rules, page_text, simhash, slot_table, template_leaks, toxicity, tree_bpe, url_rules
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 URL_RULES = (
@@ -25,6 +25,16 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def unusual_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether it passes the quality rules for its language and source."""
+    return outlier_rules.judge_texts(read_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by the host and path rules in force."""
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, r)) for r in URL_RULES))).alias("host", "path", "verdict"))

@@ -1,6 +1,6 @@
 """Benchmark decontamination by templates: finds benchmark passages, also re-parameterised ones.
 
-Texts become templates: numbers, names (capitalised words inside a sentence) and
+Texts become templates: numbers, names (words inside a sentence that begin with a capital and go on in lower case) and
 units turn into typed placeholders, other words are taken in lower case without
 marks at their ends. A document that repeats a question with other numbers or names
 thus has the same template.
@@ -47,7 +47,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 def _word_code(word: str) -> int:
     """A word's hash or slot type; the two lowest bits tell if it is capitalised and if it ends a sentence."""
     core = word.strip(EDGE_MARKS)
-    flags = (CAPITALISED if core[:1].isupper() else 0) | (ENDS_SENTENCE if word.endswith(SENTENCE_END) else 0)
+    flags = (CAPITALISED if core[:1].isupper() and core[1:].islower() else 0) | (ENDS_SENTENCE if word.endswith(SENTENCE_END) else 0)
     if NUMBER.fullmatch(core):
         return NUMBER_SLOT | flags & ENDS_SENTENCE
     if core.lower() in UNITS:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 EDGE_MARKS = ".,;:!?\"'()[]{}|*%#&$<>"
 PREFIX_LENGTHS = (4, 5, 6)
 EXCLAMATION_RUN = re.compile(r"!!")
+N_PATTERNS = 2  # voters that look at patterns; they come after the lexicons
 
 
 def text_tokens(text: str | None) -> set[str]:
@@ -54,9 +55,6 @@ def pattern_votes(text: str | None) -> int:
     return int(2 * shouted > len(words)) | int(5 * runs > len(words)) << 1
 
 
-N_PATTERNS = 2
-
-
 class _Memo(dict):
     """Remembers what a function gives for a word; forgets everything when it grows too large."""
 
@@ -81,11 +79,13 @@ class LabelModel:
     weight: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Chance of being toxic for each row of a 0/1 vote matrix."""
-        on = np.log(self.hit / self.false_alarm)
-        off = np.log((1 - self.hit) / (1 - self.false_alarm))
-        logit = np.log(self.prior / (1 - self.prior)) + (votes * on + (1 - votes) * off) @ self.weight
-        return 1 / (1 + np.exp(-np.clip(logit, -40, 40)))
+        """Chance of being toxic for each row of a 0/1 vote matrix.
+
+        A voter accuses or abstains. Abstaining is no evidence, as most voters know one
+        language only; a text that no lexicon accuses is clean, whatever its patterns.
+        """
+        logit = np.log(self.prior / (1 - self.prior)) + votes @ (self.weight * np.log(self.hit / self.false_alarm))
+        return np.where(votes[:, :-N_PATTERNS].any(axis=1), 1 / (1 + np.exp(-np.clip(logit, -40, 40))), 1e-6)
 
 
 def _class_correlations(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def fit_label_model(patterns: Iterable[int], counts: Iterable[int], n_voters: in
     bits = np.array(list(patterns), dtype=np.int64)
     mass = np.array(list(counts), dtype=float)
     votes = (bits[:, None] >> np.arange(n_voters) & 1).astype(float)
-    toxic = np.where(votes[:, : n_voters - N_PATTERNS].any(axis=1), 0.9, 0.01)
+    toxic = np.where(votes[:, :-N_PATTERNS].any(axis=1), 0.9, 0.01)
     weight = np.ones(n_voters)
     for _ in range(steps):
         t, c = mass * toxic, mass * (1 - toxic)
@@ -139,25 +139,30 @@ class ToxicityModel:
         return chance(text)
 
 
-def find_terms(sample: list[tuple[int, set[str]]], min_texts: int, odds: float) -> tuple[list[str], list[str]]:
-    """(lexicon terms, classifier terms) of a labelled sample.
+def _surprise(k: float, n: float, share: float) -> float:
+    """Twice the log-likelihood ratio of k hits among n against the share expected."""
+    terms = ((k, n * share), (n - k, n * (1 - share)))
+    return 2 * sum(seen * np.log(seen / due) for seen, due in terms if seen)
+
 
-    Lexicon terms are at least ``odds`` times as frequent in toxic texts. The
-    classifier's terms also hold common ones that tell the classes apart less well.
+def find_terms(sample: list[tuple[int, set[str]]], odds: float, evidence: float) -> tuple[list[str], list[str]]:
+    """(lexicon terms, all telling terms) of a labelled sample, the most telling first.
+
+    A term is telling if its split between toxic and clean texts is more surprising
+    than ``evidence``, which keeps chance finds among very many terms out. Lexicon terms
+    are besides at least ``odds`` times as frequent in toxic texts.
     """
     toxic, clean = Counter(), Counter()
     for label, tokens in sample:
         (toxic if label else clean).update({t for w in tokens for t in word_terms(w)})
-    n_toxic = max(1, sum(1 for label, _ in sample if label))
-    n_clean = max(1, len(sample) - n_toxic)
-    lexicon = [t for t, n in toxic.items() if n >= min_texts and n / n_toxic > odds * (clean[t] + 0.5) / n_clean]
-
-    def separation(t: str) -> float:
-        p, q = toxic[t] / n_toxic, clean[t] / n_clean
-        return abs(p - q) / np.sqrt((p * (1 - p) + 1 / n_toxic) / n_toxic + (q * (1 - q) + 1 / n_clean) / n_clean)
-
-    ranked = sorted((t for t in toxic.keys() | clean.keys() if toxic[t] + clean[t] >= min_texts), key=lambda t: (-separation(t), t))
-    return sorted(lexicon, key=lambda t: (-toxic[t], t)), ranked
+    n_toxic = sum(1 for label, _ in sample if label)
+    n_clean = len(sample) - n_toxic
+    if not n_toxic or not n_clean:
+        return [], []
+    share = n_toxic / len(sample)
+    score = {t: _surprise(toxic[t], toxic[t] + clean[t], share) for t in toxic.keys() | clean.keys() if toxic[t] + clean[t] > 3}
+    telling = sorted((t for t in score if score[t] >= evidence), key=lambda t: (-score[t], t))
+    return [t for t in telling if toxic[t] / n_toxic > odds * (clean[t] + 0.5) / n_clean], telling
 
 
 def deal_lexicons(terms: list[str], n_lexicons: int) -> dict[str, int]:
@@ -203,14 +208,15 @@ def learn_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_per_class: int = 3000,
+    max_toxic: int = 3000,
+    max_clean: int = 6000,
     n_lexicons: int = 8,
     max_terms: int = 600,
-    min_texts: int = 3,
-    odds: float = 20.0,
+    odds: float = 100.0,
+    evidence: float = 24.0,
     ridge: float = 0.5,
 ) -> ToxicityModel:
-    """Learn the classifier from the corpus and at most ``max_per_class`` labelled rows of each class.
+    """Learn the classifier from the corpus and at most ``max_toxic`` and ``max_clean`` labelled rows.
 
     ``labels`` holds only rows that may be learnt from. The rows taken are those
     with the smallest hash of their id, so the choice is the same on every run.
@@ -218,7 +224,7 @@ def learn_toxicity(
     """
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("is_toxic")).dropna().distinct()
     chosen = [
-        known.where(F.col("is_toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(max_per_class) for toxic in (True, False)
+        known.where(F.col("is_toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(most) for toxic, most in ((True, max_toxic), (False, max_clean))
     ]
 
     @F.arrow_udf("array<string>")
@@ -226,13 +232,13 @@ def learn_toxicity(
         return pa.array([sorted(text_tokens(x)) for x in texts.to_pylist()], pa.list_(pa.string()))
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # At most 2 * max_per_class ids: small enough for every executor.
+    # At most max_toxic + max_clean ids: small enough for every executor.
     picked = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "id")
     shape = vote_patterns({}, 0)
     table = picked.select("is_toxic", distinct_words("text").alias("words"), shape(F.col("text")).alias("shape")).toArrow()
     sample = [(int(t), set(w)) for t, w in zip(table["is_toxic"].to_pylist(), table["words"].to_pylist(), strict=True)]
     shapes = table["shape"].to_numpy()
-    lexicon_terms, ranked = find_terms(sample, min_texts, odds)
+    lexicon_terms, telling = find_terms(sample, odds, evidence)
     if not lexicon_terms:
         return ToxicityModel(bias=-700.0)
 
@@ -242,7 +248,7 @@ def learn_toxicity(
     n_voters = n_lexicons + N_PATTERNS
     model = fit_label_model([r["votes"] for r in patterns], [r["count"] for r in patterns], n_voters)
 
-    terms = list(dict.fromkeys([*lexicon_terms[: max_terms // 2], *ranked]))[:max_terms]
+    terms = list(dict.fromkeys([*lexicon_terms[: max_terms // 2], *telling]))[:max_terms]
     column = {t: i for i, t in enumerate(terms)}
     x = np.zeros((len(sample), len(terms)), np.float32)
     votes = np.zeros((len(sample), n_voters))
