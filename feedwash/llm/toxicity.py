@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -145,22 +145,39 @@ def _surprise(k: float, n: float, share: float) -> float:
     return 2 * sum(seen * np.log(seen / due) for seen, due in terms if seen)
 
 
-def find_terms(sample: list[tuple[int, set[str]]], odds: float, evidence: float) -> tuple[list[str], list[str]]:
+class LabelledWords:
+    """The distinct words of labelled texts, kept in Arrow; Python sets are made one text at a time."""
+
+    def __init__(self, labels: Iterable[bool], words: pa.ChunkedArray):
+        self.labels = [bool(x) for x in labels]
+        self._words = words
+
+    def terms(self, of: bool | None = None) -> Iterator[set[str]]:
+        """The terms of each text, or of those with one label."""
+        for label, words in zip(self.labels, self._words, strict=True):
+            if of is None or label == of:
+                yield {t for w in words.as_py() for t in word_terms(w)}
+
+
+def find_terms(sample: LabelledWords, odds: float, evidence: float) -> tuple[list[str], list[str]]:
     """(lexicon terms, all telling terms) of a labelled sample, the most telling first.
 
-    A term is telling if its split between toxic and clean texts is more surprising
-    than ``evidence``, which keeps chance finds among very many terms out. Lexicon terms
-    are besides at least ``odds`` times as frequent in toxic texts.
+    A term of the toxic texts is telling if its split between toxic and clean texts is
+    more surprising than ``evidence``, which keeps chance finds among very many terms
+    out. Lexicon terms are besides at least ``odds`` times as frequent in toxic texts.
     """
-    toxic, clean = Counter(), Counter()
-    for label, tokens in sample:
-        (toxic if label else clean).update({t for w in tokens for t in word_terms(w)})
-    n_toxic = sum(1 for label, _ in sample if label)
-    n_clean = len(sample) - n_toxic
+    n_toxic = sum(sample.labels)
+    n_clean = len(sample.labels) - n_toxic
     if not n_toxic or not n_clean:
         return [], []
-    share = n_toxic / len(sample)
-    score = {t: _surprise(toxic[t], toxic[t] + clean[t], share) for t in toxic.keys() | clean.keys() if toxic[t] + clean[t] > 3}
+    toxic, clean = Counter(), Counter()
+    for terms in sample.terms(True):
+        toxic.update(terms)
+    toxic = Counter({t: n for t, n in toxic.items() if n > 2})
+    for terms in sample.terms(False):
+        clean.update(terms & toxic.keys())
+    share = n_toxic / len(sample.labels)
+    score = {t: _surprise(toxic[t], toxic[t] + clean[t], share) for t in toxic}
     telling = sorted((t for t in score if score[t] >= evidence), key=lambda t: (-score[t], t))
     return [t for t in telling if toxic[t] / n_toxic > odds * (clean[t] + 0.5) / n_clean], telling
 
@@ -236,7 +253,7 @@ def learn_toxicity(
     picked = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "id")
     shape = vote_patterns({}, 0)
     table = picked.select("is_toxic", distinct_words("text").alias("words"), shape(F.col("text")).alias("shape")).toArrow()
-    sample = [(int(t), set(w)) for t, w in zip(table["is_toxic"].to_pylist(), table["words"].to_pylist(), strict=True)]
+    sample = LabelledWords(table["is_toxic"].to_pylist(), table["words"])
     shapes = table["shape"].to_numpy()
     lexicon_terms, telling = find_terms(sample, odds, evidence)
     if not lexicon_terms:
@@ -250,15 +267,12 @@ def learn_toxicity(
 
     terms = list(dict.fromkeys([*lexicon_terms[: max_terms // 2], *telling]))[:max_terms]
     column = {t: i for i, t in enumerate(terms)}
-    x = np.zeros((len(sample), len(terms)), np.float32)
-    votes = np.zeros((len(sample), n_voters))
+    x = np.zeros((len(shapes), len(terms)), np.float32)
+    votes = np.zeros((len(shapes), n_voters))
     votes[:, n_lexicons:] = shapes[:, None] >> np.arange(N_PATTERNS) & 1
-    for row, (_, words) in enumerate(sample):
-        for t in (t for w in words for t in word_terms(w)):
-            if t in column:
-                x[row, column[t]] += 1
-            if t in lexicon:
-                votes[row, lexicon[t]] = 1
+    for row, found in enumerate(sample.terms()):
+        x[row, [column[t] for t in found & column.keys()]] = 1
+        votes[row, [lexicon[t] for t in found & lexicon.keys()]] = 1
     weights = _logistic_fit(x, model.posterior(votes), ridge)
     return ToxicityModel(float(weights[-1]), {t: float(w) for t, w in zip(terms, weights, strict=False)})
 
