@@ -22,7 +22,7 @@ MONEY_KEEP = r"[^0-9.\-]+"
 MONEY_SHAPE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Shape of a sale date: four digits, dash, two digits, dash, two digits.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def money_text(col: Column) -> Column:
@@ -37,9 +37,10 @@ def parse_money(col: Column, dtype: str = "double") -> Column:
     whose remainder is not a plain number, such as ``"$"``, ``"-"`` or
     ``"$1.2.3"``, gives NULL. With a decimal ``dtype`` such as
     ``"decimal(12,2)"`` the value is rounded half up to the type's scale and is
-    NULL when it does not fit.
+    NULL when it does not fit. ``-0`` reads as ``0``, so both are one amount.
     """
-    return money_text(col).try_cast(dtype)
+    amount = money_text(col).try_cast(dtype)
+    return amount + F.lit(0.0).cast(dtype) if dtype in ("double", "float") else amount
 
 
 def parse_date(col: Column, fmt: str = "yyyy-MM-dd") -> Column:
