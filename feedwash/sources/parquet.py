@@ -7,6 +7,9 @@ without a date go to a sub-folder of their own.
 
 from __future__ import annotations
 
+import fnmatch
+import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +19,32 @@ from pyspark.sql.types import StringType, StructField, StructType
 MONTH_COLUMN = "sale_month"
 
 
-def _norm(uri: str) -> str:
-    u = uri.rstrip("/")
-    if u.startswith("file://"):
-        u = u[len("file://") :]
-    return u + "/"
+def _parts(uri: str) -> tuple[str, list[str]]:
+    """A path's store (empty for local and unqualified paths) and its folders, without ``.`` and ``..``."""
+    scheme, _, rest = uri.partition(":") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", uri) else ("", "", uri)
+    store = ""
+    if rest.startswith("//"):
+        store, _, rest = rest[2:].partition("/")
+    path = posixpath.normpath("/" + rest.lstrip("/"))
+    return ("" if scheme in ("", "file") else f"{scheme}://{store}"), [p for p in path.split("/") if p]
+
+
+def _same_folder(name: str, pattern: str) -> bool:
+    return name == pattern or "{" in pattern or fnmatch.fnmatchcase(name, pattern)
 
 
 def overlaps(target: str, sources: Sequence[str]) -> bool:
-    """True when ``target`` equals, contains or lies inside any source path."""
-    t = _norm(target)
-    return any(t.startswith(_norm(s)) or _norm(s).startswith(t) for s in sources)
+    """True when ``target`` equals, contains or lies inside any source path or anything a source glob matches.
+
+    A path without a scheme may lie in any store, so only its folders are compared.
+    """
+    store, folders = _parts(target)
+    for source in sources:
+        source_store, patterns = _parts(source)
+        one_store = store == source_store or not store or not source_store
+        if one_store and all(map(_same_folder, folders, patterns)):
+            return True
+    return False
 
 
 def refuse_overlap(target: str, sources: Sequence[str]) -> None:
