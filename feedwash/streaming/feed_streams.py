@@ -9,9 +9,9 @@ writer is exactly-once across restarts from its checkpoint:
 * ``foreachBatch`` writers overwrite a sub-folder named by the batch id, so a
   replayed batch rewrites the same rows.
 
-State is kept bounded where the job allows: per-landing state is evicted by a
-watermark on ``loaded_at``, the late-sales job forgets a row once no copy of it
-can still count, and the 48-hour dedupe drops its state when its window ends.
+State is kept bounded where the job allows: run metrics and daily sales log the
+distinct rows of each batch and merge them when read, and the 48-hour dedupe
+drops its state when its window ends.
 Only the whole-feed dedupe keeps every distinct clean row, because its rule
 has no time bound; Spark spreads that state over the shuffle partitions of the
 executors and checkpoints it with the query.
@@ -135,17 +135,15 @@ def _batch_log_writer(out_dir: str, transform):
 def stream_run_metrics(
     raw: DataFrame,
     raw_counts: StreamPaths,
-    clean_counts: StreamPaths,
+    clean_rows: StreamPaths,
     spec: CleanSpec = RETAIL_SPEC,
-    landing_delay: str = "1 day",
     available_now: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Per-landing raw and distinct clean counts, emitted batch by batch.
+    """Per-landing raw counts and distinct clean rows, logged batch by batch.
 
-    Raw counts need no state. Clean counts de-duplicate within a landing; the
-    state of a landing is dropped once the watermark on ``loaded_at`` (newest
-    landing seen minus ``landing_delay``) passes it. Each batch appends its
-    counts to a log; ``run_metrics_view`` sums the logs.
+    No streaming state is needed: each batch logs its counts and its own distinct clean
+    rows, and ``run_metrics_view`` merges the logs. A part of a landing therefore counts
+    however late it comes.
     """
     q1 = _run(
         raw.writeStream.option("checkpointLocation", raw_counts.checkpoint).foreachBatch(
@@ -154,21 +152,21 @@ def stream_run_metrics(
         available_now,
     )
     keyed = repair_rows(raw, spec, keep=LANDING).where(keys_present(spec))
-    distinct = with_arrival(keyed).withWatermark(ARRIVAL, landing_delay).dropDuplicates([*LANDING, ARRIVAL, *spec.targets])
     q2 = _run(
-        distinct.writeStream.option("checkpointLocation", clean_counts.checkpoint).foreachBatch(
-            _batch_log_writer(clean_counts.output, lambda b: b.groupBy(*LANDING).agg(F.count(F.lit(1)).alias("n")))
+        keyed.writeStream.option("checkpointLocation", clean_rows.checkpoint).foreachBatch(
+            _batch_log_writer(clean_rows.output, lambda b: b.distinct())
         ),
         available_now,
     )
     return q1, q2
 
 
-def run_metrics_view(spark: SparkSession, raw_counts_dir: str, clean_counts_dir: str) -> DataFrame:
-    """Current per-landing raw_rows, clean_rows and removed_rows from the count logs."""
+def run_metrics_view(spark: SparkSession, raw_counts_dir: str, clean_rows_dir: str) -> DataFrame:
+    """Current per-landing raw_rows, clean_rows and removed_rows from the logs."""
     schema = "source_file string, loaded_at timestamp_ntz, n bigint, batch_id bigint"
     raw = spark.read.schema(schema).parquet(raw_counts_dir).groupBy(*LANDING).agg(F.sum("n").alias("raw_rows"))
-    clean = spark.read.schema(schema).parquet(clean_counts_dir).groupBy(*LANDING).agg(F.sum("n").alias("clean_rows"))
+    rows = spark.read.parquet(clean_rows_dir).drop("batch_id").distinct()
+    clean = rows.groupBy(*LANDING).agg(F.count(F.lit(1)).alias("clean_rows"))
     out = raw.join(clean, list(LANDING), "left").select(
         *LANDING,
         F.col("raw_rows").cast("bigint").alias("raw_rows"),
@@ -186,42 +184,25 @@ def stream_daily_sales(
 ) -> StreamingQuery:
     """Running daily sales per store, ignoring sales that arrive too late.
 
-    A clean row counts at its first arrival; it is ignored when its date is NULL
-    or more than ``late_after_days`` days before the arrival's calendar date. A
-    late copy is dropped before de-duplication: a row whose first copy was on
-    time is counted by that copy, and one whose first copy was late has only
-    later, even later copies. De-duplication state for a row lasts
-    ``late_after_days + 1`` days of arrival time, after which no copy of a sale
-    dated no later than its arrival can still be on time. Each batch appends its
-    per-(store, date) partial sums to a log that ``daily_sales_view`` adds up.
+    A clean row counts at its first arrival; it is ignored when its date is NULL or more
+    than ``late_after_days`` days before the arrival's calendar date. Later copies are
+    later still, so a row counts exactly if any copy of it is on time. Each batch logs its
+    distinct on-time rows, and ``daily_sales_view`` merges the copies of all batches,
+    however far apart they arrive.
     """
     keyed = repair_rows(raw, spec, keep=("loaded_at",)).where(keys_present(spec))
     on_time = keyed.where(
         F.col("date").isNotNull() & (F.datediff(F.to_date("loaded_at"), F.col("date")) <= late_after_days)
     )
-    first = with_arrival(on_time).withWatermark(ARRIVAL, f"{late_after_days + 1} days").dropDuplicatesWithinWatermark(
-        list(spec.targets)
-    )
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("store_id", "date").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum("sp").alias("total_sp"), F.sum("discount").alias("total_discount")
-        )
-
-    return _run(
-        first.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(_batch_log_writer(out.output, partial)),
-        available_now,
-    )
+    log = _batch_log_writer(out.output, lambda batch: batch.select(*spec.targets).distinct())
+    return _run(on_time.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(log), available_now)
 
 
 def daily_sales_view(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Current daily sales per store from the partial-sum log."""
-    schema = "store_id string, date date, n_rows bigint, total_sp double, total_discount double, batch_id bigint"
-    parts = spark.read.schema(schema).parquet(log_dir)
-    return parts.groupBy("store_id", "date").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum("total_sp").alias("total_sp"),
-        F.sum("total_discount").alias("total_discount"),
+    """Current daily sales per store from the log of on-time rows."""
+    rows = spark.read.parquet(log_dir).drop("batch_id").distinct()
+    return rows.groupBy("store_id", "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.sum("sp").alias("total_sp"), F.sum("discount").alias("total_discount")
     )
 
 
@@ -268,7 +249,8 @@ def _dedupe_bucket(window_seconds: int, columns: list[str], time_zone: str):
         if entries:
             state.update((entries,))
             expiry = epoch + dt.timedelta(microseconds=max(entries.values()) + window)
-            state.setTimeoutTimestamp(int(expiry.replace(tzinfo=zone).timestamp() * 1000) + 1)
+            ends = int(expiry.replace(tzinfo=zone).timestamp() * 1000)
+            state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs()) + 1)
         else:
             state.remove()
         if kept:
@@ -294,7 +276,8 @@ def stream_dedupe_within_window(
     (default: 64 per state partition), so one Python call serves many rows;
     a bucket's state maps each row kept within the last window to its arrival
     time, and is dropped when the watermark passes the end of its last window.
-    Arrivals must come in ``loaded_at`` order, as landings do.
+    Arrivals must come in ``loaded_at`` order, as landings do; the watermark waits for the
+    length of the window, so a landing may be spread over many files and batches.
     """
     keyed = repair_rows(raw, spec, keep=("loaded_at",)).where(keys_present(spec))
     schema = StructType([*keyed.schema.fields])
@@ -303,7 +286,7 @@ def stream_dedupe_within_window(
     n_buckets = buckets or 64 * int(session.conf.get("spark.sql.shuffle.partitions"))
     row_key = F.to_json(F.struct(*[F.col(c) for c in spec.targets]), {"ignoreNullFields": "false"})
     tagged = keyed.withColumn(ROW_KEY, row_key).withColumn(BUCKET, F.pmod(F.xxhash64(ROW_KEY), F.lit(n_buckets)))
-    grouped = with_arrival(tagged).withWatermark(ARRIVAL, "0 seconds").groupBy(BUCKET)
+    grouped = with_arrival(tagged).withWatermark(ARRIVAL, f"{window_hours} hours").groupBy(BUCKET)
     kept = grouped.applyInPandasWithState(
         _dedupe_bucket(window_hours * 3600, keyed.columns, time_zone),
         schema,
