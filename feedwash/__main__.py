@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--truncate", action="store_true", help="empty and refill the table instead of recreating it")
     job.add_argument("--lock", help="marker file on shared storage allowing one active run")
     job.add_argument("--retries", type=int, default=0)
+    job.add_argument("--retry-wait", type=float, default=120.0, help="seconds before a failed attempt is run again")
+    job.add_argument("--quarantine-target", help="folder to replace with the rows that lack a store or product id")
     job.add_argument("--master")
     return p
 
@@ -72,13 +74,15 @@ def main(argv: list[str] | None = None) -> int:
     source = _source(args)
     sink = _sink(args, source)
 
+    quarantine = ParquetSink(args.quarantine_target, (source.uri(),)) if args.quarantine_target else None
+
     def attempt():
         if args.lock:
             with RunLock(spark, args.lock):
-                return run_full_load(spark, read_source(spark, source), sink)
-        return run_full_load(spark, read_source(spark, source), sink)
+                return run_full_load(spark, read_source(spark, source), sink, quarantine=quarantine)
+        return run_full_load(spark, read_source(spark, source), sink, quarantine=quarantine)
 
-    counts = run_with_retry(attempt, retries=args.retries).collect()[0]
+    counts = run_with_retry(attempt, retries=args.retries, wait_seconds=args.retry_wait).collect()[0]
     print(f"raw_rows={counts['raw_rows']} clean_rows={counts['clean_rows']} removed_rows={counts['removed_rows']}")
     return 0
 

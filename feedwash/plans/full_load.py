@@ -1,8 +1,8 @@
 """The daily full load: read raw, clean, count, preview, replace the target.
 
-The run reads the source once. The raw count is observed on the way into the
-cleaning (``DataFrame.observe``), the clean table is persisted and counted, and
-only then is the target replaced, from the persisted rows. So every kept row is
+The run reads the source once. Repaired rows are grouped with their number of copies
+and persisted; both counts come from these groups, and only then is the target
+replaced, from the same persisted rows. So every kept row is
 computed before the first byte of the target is touched: a run that fails
 before the write leaves the previous target as it was, and the source is not
 scanned a second time for the preview or the write.
@@ -10,18 +10,22 @@ scanned a second time for the preview or the write.
 
 from __future__ import annotations
 
-import math
+import contextlib
+import threading
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwash.operators.counts import show_preview
-from feedwash.plans.spec import RETAIL_SPEC, CleanSpec, clean_table
+from feedwash.operators.audit import quarantine_rejected_rows
+from feedwash.operators.counts import clean_groups, show_preview
+from feedwash.plans.spec import RETAIL_SPEC, CleanSpec
 from feedwash.sources.jdbc import JdbcTable, write_jdbc_full_load
 from feedwash.sources.parquet import write_parquet_snapshot
 
@@ -60,58 +64,96 @@ def run_full_load(
     spec: CleanSpec = RETAIL_SPEC,
     preview_rows: int = 10,
     before_write: Callable[[DataFrame], None] | None = None,
-    rows_per_file: int = 1_000_000,
+    quarantine: Sink | None = None,
 ) -> DataFrame:
     """Clean ``raw`` into ``sink`` as a full load; returns raw, clean and removed counts.
 
-    ``before_write`` is called with the counted clean table just before the
-    target is replaced, for checks that may veto the write by raising. The
-    persisted table keeps the session's shuffle partition count, so before the
-    write it is narrowed (``coalesce``, no shuffle) to about one partition per
-    ``rows_per_file`` clean rows, using the count already taken.
+    ``before_write`` is called with the counted clean table just before the target is
+    replaced, for checks that may veto the write by raising. ``quarantine`` receives the
+    rows that cleaning drops for a missing key. A feed of which nothing survives empties
+    the target.
     """
-    seen = Observation("raw_rows")
-    observed = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    clean = clean_table(observed, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = clean_groups(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean_rows = clean.count()
-        raw_rows = int(seen.get["rows"])
+        totals = groups.agg(F.sum("n"), F.count(F.when(F.col("keyed"), 1))).first()
+        raw_rows, clean_rows = int(totals[0] or 0), int(totals[1])
+        clean = groups.where("keyed").select(*spec.targets)
         if preview_rows:
             show_preview(clean, preview_rows, order_by=list(spec.targets))
         if before_write is not None:
             before_write(clean)
-        wanted = max(1, math.ceil(clean_rows / rows_per_file))
-        sink.write(clean.coalesce(wanted) if wanted < clean.rdd.getNumPartitions() else clean)
+        sink.write(clean)
+        if quarantine is not None:
+            quarantine.write(quarantine_rejected_rows(raw, spec))
     finally:
-        clean.unpersist()
+        groups.unpersist()
     return spark.createDataFrame([(raw_rows, clean_rows, raw_rows - clean_rows)], COUNTS_SCHEMA)
 
 
 class RunLock:
     """At most one active run: an exclusive marker file on the shared filesystem.
 
-    Creating the marker is atomic on HDFS-compatible stores and local disks. A
-    second start while the marker exists fails at once without touching the
-    target. The marker is removed when the run ends, successful or not.
+    Creating the marker is atomic on HDFS-compatible stores and local disks. While a run
+    is active it renews the marker's time; a second start fails at once without touching
+    the target. A marker that was not renewed for ``expires_seconds``, as a killed run
+    leaves it, is taken over: it is renamed first, which only one of several starting
+    runs can do. The marker is removed when the run ends, successful or not.
     """
 
-    def __init__(self, spark: SparkSession, lock_uri: str):
+    def __init__(self, spark: SparkSession, lock_uri: str, expires_seconds: float = 600.0):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path(lock_uri)
+        self._make_path = jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(lock_uri)
         self._fs = self._path.getFileSystem(conf)
-        self._held = False
+        self._expires = expires_seconds
+        self._ended = threading.Event()
+
+    def _renewed_at(self, path) -> float:
+        return self._fs.getFileStatus(path).getModificationTime() / 1000
+
+    def _take_over(self) -> bool:
+        """Move an expired marker away; False if it is live or another run was faster."""
+        try:
+            seen = self._renewed_at(self._path)
+            if time.time() - seen < self._expires:
+                return False
+            old = self._make_path(f"{self._path.toString()}.{uuid.uuid4().hex}")
+            if not self._fs.rename(self._path, old):
+                return False
+            if self._renewed_at(old) != seen:  # another run had just taken over: give its marker back
+                self._fs.rename(old, self._path)
+                return False
+            self._fs.delete(old, False)
+            return True
+        except Py4JJavaError:
+            return False
+
+    def _renew(self) -> None:
+        while not self._ended.wait(self._expires / 4):
+            with contextlib.suppress(Py4JJavaError):  # the next renewal comes well before the marker expires
+                self._fs.setTimes(self._path, int(time.time() * 1000), -1)
+
+    def _create(self) -> bool:
+        try:
+            return self._fs.createNewFile(self._path)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                return False
+            raise
 
     def __enter__(self) -> RunLock:
-        if not self._fs.createNewFile(self._path):
+        if not self._create() and not (self._take_over() and self._create()):
             raise RuntimeError(f"another run holds {self._path.toString()}")
-        self._held = True
+        self._ended.clear()
+        self._renewal = threading.Thread(target=self._renew, daemon=True)
+        self._renewal.start()
         return self
 
     def __exit__(self, *exc) -> None:
-        if self._held:
-            self._fs.delete(self._path, False)
-            self._held = False
+        self._ended.set()
+        self._renewal.join()
+        self._fs.delete(self._path, False)
 
 
 def run_with_retry(job: Callable[[], DataFrame], retries: int = 1, wait_seconds: float = 0.0) -> DataFrame:
