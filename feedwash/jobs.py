@@ -27,7 +27,7 @@ from feedwash.operators.columns import normalize_names, order_columns, require_k
 from feedwash.operators.graph import store_components
 from feedwash.plans.full_load import ParquetSink, run_full_load
 from feedwash.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS, RETAIL_SPEC, clean_table, keys_present, repair_rows, retail_spec
-from feedwash.session import balance_partitions, scratch_path
+from feedwash.session import scratch_path
 from feedwash.sources.csv import land_raw, parse_csv_lines, raw_schema, read_raw_csv
 from feedwash.sources.parquet import read_partitioned_snapshot, write_parquet_snapshot, write_partitioned_snapshot
 
@@ -41,8 +41,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw feed, spread over the cluster's cores when its files are too few to be."""
-    return balance_partitions(table(spark, tables_dir, "txn_feed"))
+    """The raw feed."""
+    return table(spark, tables_dir, "txn_feed")
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def approx_clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One scan and no shuffle of rows: every keyed repaired row is fingerprinted
     with a 64-bit hash of its nine values and a NULL mask, and a HyperLogLog++
-    sketch with a relative standard deviation of 1% (2^14 registers, merged
+    sketch with a relative standard deviation of 0.4% (2^17 registers, merged
     from one partial sketch per task) counts distinct fingerprints.
     """
     f = feed(spark, tables_dir)
@@ -231,7 +231,7 @@ def approx_clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = F.when(keyed, F.xxhash64(*[F.col(c) for c in CLEAN_COLUMNS], mask))
     return rep.agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
-        F.approx_count_distinct(fp, 0.01).cast("double").alias("clean_rows_est"),
+        F.approx_count_distinct(fp, 0.004).cast("double").alias("clean_rows_est"),
     )
 
 
@@ -352,8 +352,11 @@ def manifest_feed_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows a full load would insert into and delete from the loaded table."""
-    return merge.change_set(clean(spark, tables_dir), table(spark, tables_dir, "loaded_txns"))
+    """Rows a full load would insert into and delete from the loaded table.
+
+    The comparison groups equal rows, so the batch needs no de-duplication before.
+    """
+    return merge.change_set(keyed_rows(spark, tables_dir).select(*CLEAN_COLUMNS), table(spark, tables_dir, "loaded_txns"))
 
 
 # ---------------------------------------------------------------- writers
@@ -368,7 +371,7 @@ def land_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, bronze_uri: str) -> DataFrame:
     """Read a bronze copy written by ``land_raw``: quoted empty text stays empty text."""
-    return read_raw_csv(spark, bronze_uri, options={"multiLine": "true", "nullValue": "\u0000"})
+    return read_raw_csv(spark, bronze_uri, options={"multiLine": "true"})
 
 
 def write_parquet_snapshot_query(spark: SparkSession, tables_dir: str) -> DataFrame:

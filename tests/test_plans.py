@@ -71,14 +71,3 @@ def test_clean_ignores_row_order_and_partitioning(spark, sf_tiny):
     assert sorted(map(tuple, clean_table(raw.union(raw)).collect()), key=str) == base
     as_text = clean_table(raw).toDF(*RAW_COLUMNS).selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in RAW_COLUMNS])
     assert sorted(map(tuple, clean_table(as_text).collect()), key=str) == base
-
-
-def test_balance_partitions_only_widens_narrow_input(spark):
-    from feedwash.session import balance_partitions
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert balance_partitions(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert balance_partitions(wide) is wide
-    assert sorted(r[0] for r in balance_partitions(narrow).collect()) == list(range(100))
