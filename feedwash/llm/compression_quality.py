@@ -38,12 +38,12 @@ def size_difference(text: str | None, good: zstandard.ZstdCompressor, bad: zstan
     return (with_bad - with_good) / max(with_good, with_bad, 1)
 
 
-def rising_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression by pooling neighbours that fall: points (x, chance) to interpolate between."""
     order = np.argsort(x, kind="stable")
     pools: list[list[float]] = []
-    for a, b in zip(x[order], y[order], strict=True):
-        pools.append([a, b, 1.0])
+    for a, b, n in zip(x[order], y[order], weight[order], strict=True):
+        pools.append([a, b, n])
         while len(pools) > 1 and pools[-2][1] >= pools[-1][1]:
             a2, b2, n2 = pools.pop()
             a1, b1, n1 = pools[-1]
@@ -125,7 +125,9 @@ def learn_compression_model(
     is_good, x = tested["is_good"].to_numpy().astype(float), tested["difference"].to_numpy()
     if len(x) == 0:
         return CompressionModel(b"", b"", (0.0,), (shares,))
-    curve = rising_curve(x, is_good)
+    # The sample holds as many bad texts as good ones; weights restore their shares among the labels.
+    drawn = np.clip(is_good.mean(), 1e-6, 1 - 1e-6)
+    curve = rising_curve(x, is_good, np.where(is_good == 1, shares / drawn, (1 - shares) / (1 - drawn)))
     return CompressionModel(*dictionaries, *(tuple(map(float, c)) for c in curve))
 
 

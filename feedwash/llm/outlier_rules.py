@@ -27,7 +27,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: The transformed statistics, and for each the spread below which differences carry no meaning.
 FEATURES: dict[str, tuple[Callable[[], Column], float]] = {
-    "length": (lambda: F.log("n_words"), 0.5),
+    "length": (lambda: F.log("n_words"), 1.0),
     "word_length": (lambda: F.log(F.col("word_chars") / F.col("n_words")), 0.05),
     "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.05),
     "repeated_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.2),
@@ -152,7 +152,7 @@ def covariance_estimates(vectors: DataFrame, names: list[str], share: float, ste
 
 def judge_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    share: float = 0.75, steps: int = 5, cutoff: float = 6.0, min_rows: int = 50,
+    share: float = 0.75, steps: int = 5, cutoff: float = 8.0, min_rows: int = 50,
 ) -> DataFrame:
     """Per row of ``docs``: its id, the base statistics, ``base_failed``, ``distance`` and ``kept``.
 
