@@ -196,6 +196,16 @@ def top_products_by_store_sales(spark: SparkSession, tables_dir: str) -> DataFra
     return sales.top_products_by_store(clean(spark, tables_dir), 10)
 
 
+def money_outliers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows priced far outside their category's usual range, to find typing errors."""
+    return sales.price_outliers(clean(spark, tables_dir))
+
+
+def store_silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores without a sale for a week or longer, to catch tills that stopped uploading."""
+    return sales.silent_periods(clean(spark, tables_dir), feed(spark, tables_dir))
+
+
 def keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired feed rows that pass the key filter, copies not yet merged.
 

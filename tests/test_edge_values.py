@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedwash.functions.csv_line import split_fields
 from feedwash.functions.parse import parse_date
 from feedwash.operators.columns import dedupe_rows
-from feedwash.operators.sales import top_products_by_store
+from feedwash.operators.sales import price_outliers, silent_periods, top_products_by_store
 from feedwash.plans.full_load import ParquetSink, RunLock, run_full_load
 from feedwash.plans.spec import RAW_COLUMNS, clean_table
 from feedwash.sources.csv import land_raw, read_raw_csv
@@ -107,6 +107,20 @@ def test_top_products_with_huge_amounts_ties_and_nulls(spark):
     assert sorted(map(tuple, got.collect())) == [("S", 1, "a", 1e35), ("S", 2, "b", 0.3), ("S", 3, "c", 0.3), ("T", 1, "a", 0.0)]
 
 
+def test_price_outliers_at_exact_percentiles(spark):
+    rows = [("Toys" if i % 2 else "TOYS", float(i)) for i in range(1, 2001)] + [(None, 1.0), (None, 99.0), ("Toys", None)]
+    got = price_outliers(spark.createDataFrame(rows, "product_category string, sp double")).collect()
+    assert sorted(map(tuple, got)) == [("TOYS", 2000.0, 2.0, 1998.0), ("Toys", 1.0, 2.0, 1998.0), ("Toys", 1999.0, 2.0, 1998.0)]
+
+
+def test_silent_periods(spark):
+    days = [("A1", "2022-01-01"), ("a1 ", "2022-01-08"), ("A1", "2022-01-16"), ("B2", "2022-01-20"), ("B2", "2023-01-01"), ("C3", None)]
+    clean = spark.createDataFrame([(s, d and dt.date.fromisoformat(d)) for s, d in days], "store_id string, date date")
+    feed = spark.createDataFrame([(dt.datetime(2022, 1, 30),)], "loaded_at timestamp_ntz")
+    got = [(str(r["silent_from"]), str(r["silent_to"]), r["n_days"], r["ongoing"]) for r in silent_periods(clean, feed).collect()]
+    assert got == [("2022-01-09", "2022-01-15", 7, False)]
+
+
 def test_dedupe_rows_treats_nulls_as_equal(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "x string, y int")
     assert sorted(map(tuple, dedupe_rows(df).collect()), key=str) == [("a", None), ("b", 1)]
