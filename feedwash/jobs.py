@@ -25,11 +25,14 @@ from feedwash.functions.text import (
 from feedwash.operators import audit, counts, landings, merge, sales
 from feedwash.operators.columns import normalize_names, order_columns, require_keys
 from feedwash.operators.graph import store_components
+from feedwash.operators.history import price_periods, table_history, week_completeness
+from feedwash.operators.partial_copies import drop_partial_copies as without_partial_copies
 from feedwash.plans.full_load import ParquetSink, run_full_load
 from feedwash.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS, RETAIL_SPEC, clean_table, keys_present, repair_rows, retail_spec
 from feedwash.session import scratch_path
 from feedwash.sources.csv import land_raw, parse_csv_lines, raw_schema, read_raw_csv
 from feedwash.sources.parquet import read_partitioned_snapshot, write_parquet_snapshot, write_partitioned_snapshot
+from feedwash.sources.split_records import recover_split_records as split_records
 
 # Decimal type of exact-cents amounts.
 CENTS = "decimal(12,2)"
@@ -206,6 +209,21 @@ def store_silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.silent_periods(clean(spark, tables_dir), feed(spark, tables_dir))
 
 
+def sales_week_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each sale week's figures were one, two and more weeks on."""
+    return week_completeness(feed(spark, tables_dir))
+
+
+def product_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history per product: the periods in which it sold at one price."""
+    return price_periods(clean(spark, tables_dir))
+
+
+def drop_partial_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table without rows that are only a less complete copy of another."""
+    return without_partial_copies(clean(spark, tables_dir))
+
+
 def keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired feed rows that pass the key filter, copies not yet merged.
 
@@ -303,6 +321,11 @@ def read_raw_csv_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_csv_lines(table(spark, tables_dir, "feed_lines"))
 
 
+def recover_split_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that line-by-line reading tears apart because a quoted field holds a line break."""
+    return split_records(table(spark, tables_dir, "feed_lines"))
+
+
 # ---------------------------------------------------------------- landings and runs
 
 
@@ -405,3 +428,22 @@ def full_load_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFr
     sink = ParquetSink(scratch_path(spark, "target"), sources=(tables_dir,))
     return run_full_load(spark, raw, sink)
 
+
+def clean_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the periods in which the table held each clean row, and read them back."""
+    target = scratch_path(spark, "history")
+    write_parquet_snapshot(table_history(feed(spark, tables_dir)), target, sources=[tables_dir])
+    return spark.read.parquet(target)
+
+
+def rebuild_target_from_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a lost target from the latest landing of every feed file and all landed CSV lines.
+
+    Rows without a store or product id go to a quarantine table beside the target.
+    """
+    latest = landings.latest_landing_rows(feed(spark, tables_dir)).select(*RAW_COLUMNS, "source_file")
+    raw = latest.unionByName(parse_csv_lines(table(spark, tables_dir, "feed_lines")))
+    target, rejected = scratch_path(spark, "target"), scratch_path(spark, "quarantine")
+    sources = (tables_dir,)
+    run_full_load(spark, raw, ParquetSink(target, sources), quarantine=ParquetSink(rejected, sources)).show()
+    return spark.read.parquet(target)

@@ -430,8 +430,65 @@ SELECT sc.store_id, sc.cluster,
   (SELECT count(*) FROM lc WHERE lc.cluster = sc.cluster) AS n_locations
 FROM sc"""
 
+SALES_WEEK_COMPLETENESS_SQL = f"""WITH r AS ({REPAIRED_WITH_LANDING}),
+f AS (SELECT store_id, store_location, product_category, product_id, mrp, cp, discount, sp, date, min(loaded_at) AS first
+  FROM r WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+w AS (SELECT CAST(date_trunc('week', date) AS DATE) AS sale_week, sp, CAST(first AS DATE) AS landed FROM f),
+a AS (SELECT sale_week, CAST(floor((landed - sale_week) / 7.0) AS INTEGER) AS age_weeks, sp FROM w),
+g AS (SELECT DISTINCT sale_week, age_weeks FROM a)
+SELECT g.sale_week, g.age_weeks, count(*) FILTER (WHERE a.age_weeks = g.age_weeks) AS new_rows,
+  count(*) FILTER (WHERE a.age_weeks <= g.age_weeks) AS rows_so_far,
+  sum(sp) FILTER (WHERE a.age_weeks <= g.age_weeks) AS sp_so_far,
+  count(*) FILTER (WHERE a.age_weeks <= g.age_weeks) / count(*) AS share
+FROM g JOIN a ON a.sale_week = g.sale_week GROUP BY g.sale_week, g.age_weeks"""
+
+PRODUCT_PRICE_PERIODS_SQL = f"""{CLEAN_CTE},
+c AS (SELECT product_id, date, sp, count(*) AS n FROM clean WHERE date IS NOT NULL AND sp IS NOT NULL GROUP BY ALL),
+d AS (SELECT product_id, date, arg_min(sp, (-n, sp)) AS price FROM c GROUP BY product_id, date),
+i AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY date)
+        - row_number() OVER (PARTITION BY product_id, price ORDER BY date) AS island FROM d),
+p AS (SELECT product_id, min(date) AS first_date, max(date) AS last_date, price, count(*) AS n_dates
+      FROM i GROUP BY product_id, price, island)
+SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY first_date) AS previous_price FROM p"""
+
+DROP_PARTIAL_COPIES_SQL = f"""{CLEAN_CTE},
+n AS (SELECT *, (store_location IS NOT NULL)::INT + (product_category IS NOT NULL)::INT + (mrp IS NOT NULL)::INT
+  + (cp IS NOT NULL)::INT + (discount IS NOT NULL)::INT + (sp IS NOT NULL)::INT + (date IS NOT NULL)::INT AS known FROM clean)
+SELECT * EXCLUDE (known) FROM n a WHERE NOT EXISTS (SELECT 1 FROM n b
+  WHERE b.store_id = a.store_id AND b.product_id = a.product_id AND b.known > a.known
+    AND coalesce(a.store_location = b.store_location, a.store_location IS NULL)
+    AND coalesce(a.product_category = b.product_category, a.product_category IS NULL)
+    AND coalesce(a.mrp = b.mrp, a.mrp IS NULL) AND coalesce(a.cp = b.cp, a.cp IS NULL)
+    AND coalesce(a.discount = b.discount, a.discount IS NULL) AND coalesce(a.sp = b.sp, a.sp IS NULL)
+    AND coalesce(a.date = b.date, a.date IS NULL))"""
+
+REBUILD_TARGET_FROM_LANDINGS_SQL = f"""WITH raw AS (
+  SELECT {", ".join(_RAW9)} FROM ({LATEST_LANDING_ROWS_SQL}) UNION ALL SELECT {", ".join(_RAW9)} FROM ({READ_RAW_CSV_FEED_SQL})),
+repaired AS ({_repaired(source="raw")})
+SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
+
+# A row is held at a landing time when some file's latest landing by then has it; periods start and end between such times.
+CLEAN_TABLE_HISTORY_SQL = f"""WITH r AS ({REPAIRED_WITH_LANDING}),
+l AS (SELECT source_file, loaded_at, lead(loaded_at, 1, TIMESTAMP '9999-12-31') OVER (PARTITION BY source_file ORDER BY loaded_at) AS until
+  FROM (SELECT DISTINCT source_file, loaded_at FROM txn_feed)),
+h AS (SELECT DISTINCT r.* EXCLUDE (source_file), l.until FROM r JOIN l USING (source_file, loaded_at)
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL),
+k AS (SELECT hash(store_id, store_location, product_category, product_id, mrp, cp, discount, sp, date) AS k, * FROM h),
+edges AS (SELECT k, loaded_at AS t, 1 AS d FROM k UNION ALL SELECT k, until, -1 FROM k),
+steps AS (SELECT k, t, sum(d) AS d FROM edges GROUP BY k, t),
+levels AS (SELECT k, t, sum(d) OVER (PARTITION BY k ORDER BY t) AS held, sum(d) OVER (PARTITION BY k ORDER BY t) - d AS held_before FROM steps),
+turns AS (SELECT k, t, held, lead(t) OVER (PARTITION BY k ORDER BY t) AS next_turn FROM levels WHERE (held = 0) <> (held_before = 0)),
+rows_ AS (SELECT DISTINCT * EXCLUDE (loaded_at, until) FROM k)
+SELECT rows_.* EXCLUDE (k), t AS valid_from, nullif(next_turn, TIMESTAMP '9999-12-31') AS valid_to
+FROM turns JOIN rows_ USING (k) WHERE held > 0"""
+
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "sales_week_completeness": SALES_WEEK_COMPLETENESS_SQL,
+    "product_price_periods": PRODUCT_PRICE_PERIODS_SQL,
+    "drop_partial_copies": DROP_PARTIAL_COPIES_SQL,
+    "rebuild_target_from_landings": REBUILD_TARGET_FROM_LANDINGS_SQL,
+    "clean_table_history": CLEAN_TABLE_HISTORY_SQL,
     "location_spelling_clusters": LOCATION_SPELLING_CLUSTERS_SQL,
     "store_location_drift": STORE_LOCATION_DRIFT_SQL,
     "quarantine_by_landing": QUARANTINE_BY_LANDING_SQL,
