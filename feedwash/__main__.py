@@ -1,5 +1,6 @@
-"""Command line for the daily full load.
+"""Command line for landing raw files and for the daily full load.
 
+    python -m feedwash land --from '/inbox/*.csv' --endpoint http://store:9000 --bucket bronze --key raw/feed
     python -m feedwash full-load --source /landing/feed.csv --parquet-target /warehouse/clean
     spark-submit --py-files feedwash.zip feedwash/__main__.py full-load --bucket bronze \\
         --key raw/feed.csv --endpoint http://store:9000 \\
@@ -20,13 +21,22 @@ import sys
 
 from feedwash.plans.full_load import JdbcSink, ParquetSink, RunLock, run_full_load, run_with_retry
 from feedwash.session import build_session
+from feedwash.sources.csv import land_raw, read_raw_csv
 from feedwash.sources.jdbc import JdbcTable
 from feedwash.sources.object_store import FeedSource, ObjectStore, read_source
+from feedwash.sources.parquet import overlaps
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="feedwash")
     sub = p.add_subparsers(dest="command", required=True)
+    land = sub.add_parser("land", help="copy raw CSV files into the bronze zone, replacing an earlier copy")
+    land.add_argument("--from", dest="inbox", required=True, help="path, folder or glob of raw CSV files")
+    land.add_argument("--to", dest="source", help="local folder that stands in for the store")
+    land.add_argument("--bucket")
+    land.add_argument("--key", help="folder in the bucket")
+    land.add_argument("--endpoint", help="S3-compatible endpoint URL")
+    land.add_argument("--master")
     job = sub.add_parser("full-load", help="clean the raw feed and replace the target")
     job.add_argument("--source", help="local path, folder or glob of raw CSV files")
     job.add_argument("--bucket")
@@ -70,8 +80,13 @@ def _sink(args, source: FeedSource):
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session("feedwash-full-load", args.master)
+    spark = build_session(f"feedwash-{args.command}", args.master)
     source = _source(args)
+    if args.command == "land":
+        if overlaps(source.uri(), [args.inbox]):
+            raise SystemExit("the bronze copy would overwrite the files it is made from")
+        land_raw(read_raw_csv(spark, args.inbox), source.uri(), options=source.options())
+        return 0
     sink = _sink(args, source)
 
     quarantine = ParquetSink(args.quarantine_target, (source.uri(),)) if args.quarantine_target else None

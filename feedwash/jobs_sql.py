@@ -327,6 +327,10 @@ clean AS (SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product
 SELECT (SELECT count(*) FROM parsed) AS raw_rows, (SELECT count(*) FROM clean) AS clean_rows,
   (SELECT count(*) FROM parsed) - (SELECT count(*) FROM clean) AS removed_rows"""
 
+DAILY_LAND_LOAD_CHECK_SQL = f"""WITH parsed AS ({READ_RAW_CSV_FEED_SQL}),
+repaired AS ({_repaired(source="parsed")})
+SELECT DISTINCT * FROM repaired WHERE store_id IS NOT NULL AND product_id IS NOT NULL"""
+
 JUNK_CHARACTER_COUNTS_SQL = """WITH c AS (SELECT row_number() OVER () AS rid, regexp_extract_all(STORE_LOCATION, '[^A-Za-z0-9 ]', 0) AS chars
   FROM txn_feed WHERE STORE_LOCATION IS NOT NULL),
 u AS (SELECT rid, unnest(chars) AS ch FROM c)
@@ -484,6 +488,7 @@ FROM turns JOIN rows_ USING (k) WHERE held > 0"""
 
 # Name of each job to its reference SQL.
 REFERENCE_SQL = {
+    "daily_land_load_check": DAILY_LAND_LOAD_CHECK_SQL,
     "sales_week_completeness": SALES_WEEK_COMPLETENESS_SQL,
     "product_price_periods": PRODUCT_PRICE_PERIODS_SQL,
     "drop_partial_copies": DROP_PARTIAL_COPIES_SQL,

@@ -1,8 +1,15 @@
-"""The command-line full load on a small made-up feed."""
+"""The command line and the daily run on small made-up feeds."""
 
 from __future__ import annotations
 
+import pytest
+
 from feedwash.__main__ import main
+from feedwash.plans.daily_run import run_daily
+from feedwash.plans.full_load import ParquetSink
+from feedwash.plans.spec import RAW_COLUMNS
+from feedwash.sources.csv import read_raw_csv
+from feedwash.sources.object_store import FeedSource
 
 # Made-up raw feed: a copy that differs only in junk, and a row without a store id.
 FEED = """STORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date
@@ -23,3 +30,39 @@ def test_full_load_command(spark, tmp_path, capsys):
     assert [(r.store_id, r.store_location, r.product_id, r.mrp) for r in rows] == [("AB1", "Lake", "0001", 4.0)]
     assert main(args) == 0
     assert spark.read.parquet(target).count() == 1
+
+
+def test_land_command_keeps_every_value(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "feed.csv").write_text(FEED)
+    bronze = str(tmp_path / "bronze")
+    for _ in range(2):  # the second copy replaces the first
+        assert main(["land", "--from", str(tmp_path / "in"), "--to", bronze]) == 0
+    landed, raw = read_raw_csv(spark, bronze), read_raw_csv(spark, str(tmp_path / "in"))
+    assert sorted(map(str, landed.collect())) == sorted(map(str, raw.collect()))
+    with pytest.raises(SystemExit):
+        main(["land", "--from", str(tmp_path / "in"), "--to", str(tmp_path / "in")])
+
+
+def test_daily_run_retries_a_failed_load_and_replaces_both_copies(spark, tmp_path):
+    class FailsOnce(ParquetSink):
+        failures = []
+
+        def write(self, df):
+            if not self.failures:
+                self.failures.append(1)
+                raise OSError("made up for the test")
+            super().write(df)
+
+    # Made-up records: a line break inside a value, and a copy of it from a second file.
+    row = ("S1", "Old\nTown", "Toys", "1", "1", None, "", "2", "2022-01-01")
+    schema = ", ".join(f"`{c}` string" for c in (*RAW_COLUMNS, "source_file"))
+    records = spark.createDataFrame([(*row, "raw/a.csv"), (*row, "raw/b.csv")], schema)
+    bronze, target = FeedSource(local_path=str(tmp_path / "bronze")), str(tmp_path / "target")
+    sink = FailsOnce(target)
+    for _ in range(2):
+        loaded = run_daily(spark, records, bronze, sink, lambda: spark.read.parquet(target), wait_seconds=0)
+        assert [(r["store_location"], r["sp"]) for r in loaded.collect()] == [("OldTown", 2.0)]
+        landed = read_raw_csv(spark, bronze.uri(), options={"multiLine": "true"}).select(*RAW_COLUMNS)
+        assert [tuple(r) for r in landed.collect()] == [row, row]
+    assert sink.failures == [1]
