@@ -8,8 +8,9 @@ the texts nearest to the current centre and estimates centre and scatter from th
 which never raises the determinant. A text whose Mahalanobis distance from its group's
 estimate is beyond the cut-off is rejected.
 
-Everything is built-in Spark expressions. A group is only ever seen through partial
-aggregates, so one source may hold most rows; the estimates are one row for each group.
+Everything is built-in Spark expressions. One source may hold most rows: each group is
+split into parts by a hash, its estimate (one row) is copied to every part, and the group
+as a whole is only ever seen through partial aggregates.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from feedwash.session import ensure_checkpoint_dir
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+GROUP = ("lang_key", "source_key")
 
 #: The transformed statistics, and for each the spread below which differences carry no meaning.
 FEATURES: dict[str, tuple[Callable[[], Column], float]] = {
@@ -95,6 +97,17 @@ def _chi_square_point(dimensions: int, normal_point: float) -> float:
     return dimensions * (1 - spread + normal_point * spread**0.5) ** 3
 
 
+def _part_count(df: DataFrame) -> int:
+    """Parts per group: as many as the session's shuffles have partitions, which grows with the cluster."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _beside(rows: DataFrame, group_values: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with their group's values, part by part, so that no task holds a whole group."""
+    copies = group_values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_part_count(rows) - 1))))
+    return rows.join(copies, [*GROUP, "part"], how)
+
+
 def _scatter_factor(moments: DataFrame, names: list[str]) -> DataFrame:
     """Per group: centre ``m_i`` and lower triangular factor ``l_i_j`` of the scatter with its floor added."""
     out = moments
@@ -108,12 +121,12 @@ def _scatter_factor(moments: DataFrame, names: list[str]) -> DataFrame:
             else:
                 out = out.withColumn(f"l_{i}_{j}", rest / F.col(f"l_{j}_{j}"))
     n = range(len(names))
-    return out.select("lang_key", "source_key", *(f"m_{i}" for i in n), *(f"l_{i}_{j}" for i in n for j in range(i + 1)))
+    return out.select(*GROUP, *(f"m_{i}" for i in n), *(f"l_{i}_{j}" for i in n for j in range(i + 1)))
 
 
 def _distances(vectors: DataFrame, estimates: DataFrame, names: list[str]) -> DataFrame:
     """``vectors`` with their squared Mahalanobis distance ``d2``; NULL for groups without an estimate."""
-    out = vectors.join(estimates, ["lang_key", "source_key"], "left")
+    out = _beside(vectors, estimates, "left")
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -128,24 +141,23 @@ def _moments(vectors: DataFrame, names: list[str]) -> DataFrame:
     covariances = [
         (F.covar_pop(names[i], names[j]) + (FEATURES[names[i]][1] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i in n for j in range(i + 1)
     ]
-    return vectors.groupBy("lang_key", "source_key").agg(*(F.avg(names[i]).alias(f"m_{i}") for i in n), *covariances)
+    return vectors.groupBy(*GROUP).agg(*(F.avg(names[i]).alias(f"m_{i}") for i in n), *covariances)
 
 
 def covariance_estimates(vectors: DataFrame, names: list[str], share: float, steps: int, min_rows: int) -> DataFrame:
     """The minimum-covariance-determinant estimate of every group with at least ``min_rows`` vectors."""
-    groups = ["lang_key", "source_key"]
     n = range(len(names))
-    medians = vectors.groupBy(groups).agg(
+    medians = vectors.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("rows"), *(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, x in enumerate(names))
     )
     start = medians.where(F.col("rows") >= min_rows)
     spread = lambda i: ((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + FEATURES[names[i]][1] ** 2
     diagonal = [(spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in n for j in range(i + 1)]
-    estimates = _scatter_factor(start.select(*groups, *(F.col(f"q_{i}")[1].alias(f"m_{i}") for i in n), *diagonal), names).checkpoint()
+    estimates = _scatter_factor(start.select(*GROUP, *(F.col(f"q_{i}")[1].alias(f"m_{i}") for i in n), *diagonal), names).checkpoint()
     for _ in range(steps):
         measured = _distances(vectors, estimates, names).where("d2 is not null")
-        nearest = measured.groupBy(groups).agg(F.percentile_approx("d2", share).alias("within"))
-        core = measured.join(nearest, groups).where("d2 <= within")
+        nearest = measured.groupBy(*GROUP).agg(F.percentile_approx("d2", share).alias("within"))
+        core = _beside(measured, nearest, "inner").where("d2 <= within")
         estimates = _scatter_factor(_moments(core, names), names).checkpoint()
     return estimates
 
@@ -173,13 +185,14 @@ def judge_texts(
         F.coalesce(F.concat(F.lit("="), source_col), F.lit("")).alias("source_key"), text_counts(F.col(text_col)).alias("counts"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = counted.select("id", "lang_key", "source_key", "counts.*").withColumn("base_failed", failed).checkpoint()
-    vectors = rows.where("not base_failed").select("lang_key", "source_key", *(make().alias(n) for n, (make, _) in FEATURES.items()))
+    part = F.pmod(F.xxhash64("id", *COUNTS), F.lit(_part_count(docs))).cast("int")
+    rows = counted.select("id", *GROUP, "counts.*").withColumns({"base_failed": failed, "part": part}).checkpoint()
+    vectors = rows.where("not base_failed").select(*GROUP, "part", *(make().alias(n) for n, (make, _) in FEATURES.items()))
     estimates = covariance_estimates(vectors, names, share, steps, min_rows)
 
-    scale = _distances(vectors, estimates, names).groupBy("lang_key", "source_key").agg(F.percentile_approx("d2", 0.5).alias("median"))
+    scale = _distances(vectors, estimates, names).groupBy(*GROUP).agg(F.percentile_approx("d2", 0.5).alias("median"))
     passed = rows.withColumns({n: F.when(~F.col("base_failed"), make()) for n, (make, _) in FEATURES.items()})
-    measured = _distances(passed, estimates, names).join(scale.where("median > 0"), ["lang_key", "source_key"], "left")
+    measured = _beside(_distances(passed, estimates, names), scale.where("median > 0"), "left")
     scaled = F.col("d2") / F.col("median") * _chi_square_point(len(names), 0.0)
     far = F.coalesce(scaled > _chi_square_point(len(names), cutoff), F.lit(False))
     return measured.select(
