@@ -63,11 +63,13 @@ def repeated_word_count(words: Column) -> Column:
         )
         return covered["words"]
 
+    def of_hashes(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(_let(F.sort_array(windows), of_sorted))
+
     def of_words(w: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(F.xxhash64(w[i], w[i + 1], w[i + 2]).alias("hash"), i.alias("at"))
-        )
-        return F.when(F.size(w) < 4, F.lit(0)).otherwise(_let(F.sort_array(windows), of_sorted))
+        hashes = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]))
+        return F.when(F.size(w) < 4, F.lit(0)).otherwise(_let(hashes, of_hashes))
 
     return _let(words, of_words)
 
