@@ -1,6 +1,7 @@
 """Quality rules: base rules on text statistics, then robust multivariate outliers.
 
-Texts that pass the base rules are compared within their language and source. Their
+Texts that pass the base rules are compared within their language and source, or, where
+those have too few texts for an estimate, within their language or the whole table. Their
 statistics, transformed to be roughly symmetric, form a vector. For each group the
 minimum-covariance-determinant estimate finds the centre and scatter of the most
 concentrated share of the texts: starting from medians, each concentration step takes
@@ -26,6 +27,7 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 GROUP = ("lang_key", "source_key")
+ANY = "*"  # in place of a key: the group spans all its values; other keys are empty or begin with "="
 
 #: The transformed statistics, and for each the spread below which differences carry no meaning.
 FEATURES: dict[str, tuple[Callable[[], Column], float]] = {
@@ -126,15 +128,39 @@ def _scatter_factor(moments: DataFrame, names: list[str]) -> DataFrame:
     return out.select(*GROUP, *(f"m_{i}" for i in n), *(f"l_{i}_{j}" for i in n for j in range(i + 1)))
 
 
+def _with_wider_groups(vectors: DataFrame) -> DataFrame:
+    """``vectors`` in the group of their language and source, again in that of their language, and in that of the whole table."""
+    keys = [(F.col("lang_key"), F.col("source_key")), (F.col("lang_key"), F.lit(ANY)), (F.lit(ANY), F.lit(ANY))]
+    groups = F.array(*(F.struct(*(k.alias(n) for k, n in zip(x, GROUP, strict=True))) for x in keys))
+    others = [c for c in vectors.columns if c not in GROUP]
+    return vectors.select(F.explode(groups).alias("group"), *others).select("group.*", *others)
+
+
+def _narrowest(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``rows`` with the estimate of their language and source, or else of their language, or else of the whole table."""
+    values = [c for c in estimates.columns if c not in GROUP]
+    packed = estimates.select(*GROUP, F.struct(*values).alias("estimate"))
+    of_language = packed.where(F.col("source_key") == ANY).select("lang_key", F.col("estimate").alias("of_language"))
+    of_table = packed.where(F.col("lang_key") == ANY).select(F.col("estimate").alias("of_table"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_part_count(rows) - 1)))
+    out = _beside(rows, packed, "left").join(of_language.withColumn("part", parts), ["lang_key", "part"], "left")
+    out = out.join(F.broadcast(of_table), F.lit(True), "left").withColumn("estimate", F.coalesce("estimate", "of_language", "of_table"))
+    return out.select(*rows.columns, "estimate.*")
+
+
 def _distances(vectors: DataFrame, estimates: DataFrame, names: list[str]) -> DataFrame:
     """``vectors`` with their squared Mahalanobis distance ``d2``; NULL for groups without an estimate."""
-    out = _beside(vectors, estimates, "left")
+    return _measured(_beside(vectors, estimates, "left"), names).select(*vectors.columns, "d2")
+
+
+def _measured(out: DataFrame, names: list[str]) -> DataFrame:
+    """Rows that have an estimate's values beside them, with their squared distance ``d2`` from it."""
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
             rest = rest - F.col(f"l_{i}_{k}") * F.col(f"z_{k}")
         out = out.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
-    return out.select(*vectors.columns, sum(F.col(f"z_{i}") ** 2 for i in range(len(names))).alias("d2"))
+    return out.withColumn("d2", sum(F.col(f"z_{i}") ** 2 for i in range(len(names))))
 
 
 def _moments(vectors: DataFrame, names: list[str]) -> DataFrame:
@@ -173,12 +199,14 @@ def judge_texts(
     ``base_failed`` marks texts of fewer than 50 words or with more than half of their
     words in repeated three-word windows. ``cutoff`` is a standard normal value: texts at
     the same level of the chi-square distribution of squared distances are rejected, after
-    distances were scaled to the expected median in each group.
+    distances were scaled to the expected median in each group. A text is judged by the
+    narrowest group with at least ``min_rows`` comparable texts: its language and source,
+    its language, or the whole table.
 
     Defined results: NULL and empty texts have no words and fail the base rules; NULL
-    languages and sources are groups of their own; texts in groups with fewer than
-    ``min_rows`` comparable texts have no distance and are kept; repeated rows are judged
-    alike and each counts; an empty table gives no rows.
+    languages and sources are groups of their own; if the whole table has fewer than
+    ``min_rows`` comparable texts, they have no distance and are kept; repeated rows are
+    judged alike and each counts; an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = list(FEATURES)
@@ -189,12 +217,13 @@ def judge_texts(
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     part = F.pmod(F.xxhash64("id", *COUNTS), F.lit(_part_count(docs))).cast("int")
     rows = counted.select("id", *GROUP, "counts.*").withColumns({"base_failed": failed, "part": part}).checkpoint()
-    vectors = rows.where("not base_failed").select(*GROUP, "part", *(make().alias(n) for n, (make, _) in FEATURES.items()))
+    comparable = rows.where("not base_failed").select(*GROUP, "part", *(make().alias(n) for n, (make, _) in FEATURES.items()))
+    vectors = _with_wider_groups(comparable)
     estimates = covariance_estimates(vectors, names, share, steps, min_rows)
 
     scale = _distances(vectors, estimates, names).groupBy(*GROUP).agg(F.percentile_approx("d2", 0.5).alias("median"))
     passed = rows.withColumns({n: F.when(~F.col("base_failed"), make()) for n, (make, _) in FEATURES.items()})
-    measured = _beside(_distances(passed, estimates, names), scale.where("median > 0"), "left")
+    measured = _measured(_narrowest(passed, estimates.join(scale.where("median > 0"), [*GROUP])), names)
     scaled = F.col("d2") / F.col("median") * _chi_square_point(len(names), 0.0)
     far = F.coalesce(scaled > _chi_square_point(len(names), cutoff), F.lit(False))
     return measured.select(

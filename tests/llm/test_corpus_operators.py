@@ -71,6 +71,15 @@ def test_outliers_are_rejected_and_others_kept(spark):
     assert kept == set(range(150))
 
 
+def test_texts_of_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randint(60, 400)) for _ in range(150)] + [prose(rng, 100).replace(" ", "%%%## ") for _ in range(10)]
+    rows = [(i, t, "en" if i % 5 else f"rare {i}", f"s{i % 40}") for i, t in enumerate(texts)]
+    judged = outlier_rules.judge_texts(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(150))
+    assert not any(r["base_failed"] or r["distance"] is None for r in judged)
+
+
 # ---------------------------------------------------------------- url rules
 
 
