@@ -6,7 +6,8 @@ statistics, transformed to be roughly symmetric, form a vector. For each group t
 minimum-covariance-determinant estimate finds the centre and scatter of the most
 concentrated share of the texts: starting from medians, each concentration step takes
 the texts nearest to the current centre and estimates centre and scatter from them,
-which never raises the determinant. A text whose Mahalanobis distance from its group's
+which never raises the determinant. Texts with equal statistics count once in the estimate,
+so that many copies of one text do not make all others look unusual. A text whose Mahalanobis distance from its group's
 estimate is beyond the cut-off is rejected.
 
 Everything is built-in Spark expressions. One source may hold most rows: each group is
@@ -106,6 +107,10 @@ def _part_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _part(df: DataFrame, *cols: str) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(_part_count(df))).cast("int")
+
+
 def _beside(rows: DataFrame, group_values: DataFrame, how: str) -> DataFrame:
     """``rows`` joined with their group's values, part by part, so that no task holds a whole group."""
     copies = group_values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_part_count(rows) - 1))))
@@ -200,13 +205,13 @@ def judge_texts(
     words in repeated three-word windows. ``cutoff`` is a standard normal value: texts at
     the same level of the chi-square distribution of squared distances are rejected, after
     distances were scaled to the expected median in each group. A text is judged by the
-    narrowest group with at least ``min_rows`` comparable texts: its language and source,
+    narrowest group with at least ``min_rows`` different vectors of statistics: its language and source,
     its language, or the whole table.
 
     Defined results: NULL and empty texts have no words and fail the base rules; NULL
     languages and sources are groups of their own; if the whole table has fewer than
-    ``min_rows`` comparable texts, they have no distance and are kept; repeated rows are
-    judged alike and each counts; an empty table gives no rows.
+    ``min_rows`` different vectors, its texts have no distance and only the base rules apply;
+    repeated rows are judged alike; an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = list(FEATURES)
@@ -215,10 +220,9 @@ def judge_texts(
         F.coalesce(F.concat(F.lit("="), source_col), F.lit("")).alias("source_key"), text_counts(F.col(text_col)).alias("counts"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    part = F.pmod(F.xxhash64("id", *COUNTS), F.lit(_part_count(docs))).cast("int")
-    rows = counted.select("id", *GROUP, "counts.*").withColumns({"base_failed": failed, "part": part}).checkpoint()
-    comparable = rows.where("not base_failed").select(*GROUP, "part", *(make().alias(n) for n, (make, _) in FEATURES.items()))
-    vectors = _with_wider_groups(comparable)
+    rows = counted.select("id", *GROUP, "counts.*").withColumns({"base_failed": failed, "part": _part(docs, "id", *COUNTS)}).checkpoint()
+    different = _with_wider_groups(rows.where("not base_failed").select(*GROUP, *COUNTS)).distinct().withColumn("part", _part(docs, *COUNTS))
+    vectors = different.select(*GROUP, "part", *(make().alias(n) for n, (make, _) in FEATURES.items())).checkpoint()
     estimates = covariance_estimates(vectors, names, share, steps, min_rows)
 
     scale = _distances(vectors, estimates, names).groupBy(*GROUP).agg(F.percentile_approx("d2", 0.5).alias("median"))

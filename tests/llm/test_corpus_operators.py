@@ -80,6 +80,13 @@ def test_texts_of_small_groups_are_judged_by_wider_ones(spark):
     assert not any(r["base_failed"] or r["distance"] is None for r in judged)
 
 
+def test_copies_do_not_make_other_texts_outliers(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(60, 400)) for _ in range(100)] + [prose(rng, 200)] * 440 + [prose(rng, 100).replace(" ", "%%%## ") for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)
+    assert {r["doc_id"] for r in outlier_rules.judge_texts(docs).where("kept").collect()} == set(range(540))
+
+
 # ---------------------------------------------------------------- url rules
 
 
