@@ -1,13 +1,14 @@
 """Benchmark decontamination by templates: finds benchmark passages, also re-parameterised ones.
 
-Texts become templates: numbers, names (words inside a sentence that begin with a capital and go on in lower case) and
-units turn into typed placeholders, other words are taken in lower case without
-marks at their ends. A document that repeats a question with other numbers or names
-thus has the same template.
+Texts become templates: numbers and units turn into typed placeholders, other words are
+taken in lower case without marks at their ends. Names (words that begin with a capital
+and go on in lower case, common words aside) are matched in two forms: as placeholders,
+which finds questions asked with other names, and as plain words, which finds copies in
+upper or lower case.
 
 1. A bit map of fixed size marks the windows of ``window`` template words that occur
-   in the benchmark. Each document is read once; stretches of words whose windows
-   are all marked are its runs. Few documents have any.
+   in the benchmark, in both forms. Each document is read once; stretches of words whose windows are all marked
+   are its runs. Few documents have any.
 2. Equal runs of different documents are handled once. Their windows are
    hash-joined with the benchmark's.
 3. For each run and item that share windows, slots are checked: along one alignment,
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from feedwash.session import ensure_checkpoint_dir
 
 EDGE_MARKS = ".,;:!?\"'()[]{}¿¡«»“”"
-SENTENCE_END = (".", "!", "?", ":")
 NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?")
 UNITS = frozenset(
     "mm cm m km mg g kg t ml l s sec min h hr kb mb gb tb inch inches foot feet yard yards mile miles ounce ounces "
@@ -39,20 +39,30 @@ UNITS = frozenset(
     "litres second seconds minute minutes hour hours day days week weeks month months year years dollar dollars "
     "euro euros cent cents percent degree degrees".split()
 )
-NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 8, 16, 24  # above the two flag bits, below every word's hash in practice
-CAPITALISED, ENDS_SENTENCE = 1, 2
+#: Words that often begin a sentence, and so a capital does not make them names.
+COMMON = frozenset(
+    "a an the this that these those what which who whom whose when where why how if is are was were am be do does did has have had "
+    "can could will would shall should may might must i you he she it we they my your his her its our their there here in on at "
+    "of to for from by with without about after before between during under over and or but not no yes so as then than because "
+    "while since although each every all both some any many much more most one two three four five six seven eight nine ten "
+    "first second next last finally find calculate compute solve determine explain describe write given suppose consider let "
+    "name list choose select complete answer question".split()
+)
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 8, 16, 24  # above the flag bit, below every word's hash in practice
+CAPITALISED = 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _word_code(word: str) -> int:
-    """A word's hash or slot type; the two lowest bits tell if it is capitalised and if it ends a sentence."""
+    """A word's hash or slot type; the lowest bit tells if it may be a name."""
     core = word.strip(EDGE_MARKS)
-    flags = (CAPITALISED if core[:1].isupper() and core[1:].islower() else 0) | (ENDS_SENTENCE if word.endswith(SENTENCE_END) else 0)
+    lower = core.lower()
     if NUMBER.fullmatch(core):
-        return NUMBER_SLOT | flags & ENDS_SENTENCE
-    if core.lower() in UNITS:
-        return UNIT_SLOT | flags & ENDS_SENTENCE
-    return xxhash.xxh3_64_intdigest(core.lower()) & ~3 | flags
+        return NUMBER_SLOT
+    if lower in UNITS:
+        return UNIT_SLOT
+    name = core[:1].isupper() and core[1:].islower() and lower not in COMMON
+    return xxhash.xxh3_64_intdigest(lower) & ~1 | (CAPITALISED if name else 0)
 
 
 class _Codes(dict):
@@ -63,14 +73,13 @@ class _Codes(dict):
         return code
 
 
-def template(words: list[str], codes: dict[str, int]) -> np.ndarray:
-    """One number per word: equal for equal words in lower case and for slots of one type."""
+def templates(words: list[str], codes: dict[str, int]) -> list[np.ndarray]:
+    """One number per word, equal for equal words in lower case and for slots of one type: with names as slots, then as plain words."""
     found = np.array([codes[w] for w in words], np.uint64)
-    flags = found & np.uint64(3)
-    inside = np.zeros(len(words), bool)
-    inside[1:] = flags[:-1] & ENDS_SENTENCE == 0
-    plain = found & ~np.uint64(3)
-    return np.where(inside & (flags & CAPITALISED == 1), np.uint64(NAME_SLOT), plain)
+    names = found & np.uint64(CAPITALISED) == CAPITALISED
+    if not names.any():
+        return [found]
+    return [np.where(names, np.uint64(NAME_SLOT), found), found & ~np.uint64(CAPITALISED)]
 
 
 def window_hashes(codes: np.ndarray, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +87,7 @@ def window_hashes(codes: np.ndarray, window: int, min_words: int) -> tuple[np.nd
     n = len(codes) - window + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+    total, literal = np.full(n, window, np.uint64), np.zeros(n, np.int64)
     for i in range(window):
         total = total * STEP + codes[i : i + n]
         literal += codes[i : i + n] > NAME_SLOT
@@ -92,27 +101,39 @@ def _bits(hashes: np.ndarray, filter_bits: int) -> tuple[np.ndarray, np.ndarray]
     return (hashes & keep).astype(np.int64), (hashes >> np.uint64(64 - filter_bits)).astype(np.int64)
 
 
+def item_windows(forms: list[np.ndarray], window: int, min_words: int) -> tuple[int, list[int]]:
+    """An item's window length, and the positions that count: those that other names leave recognisable, or else all."""
+    length = window
+    places = (window_hashes(form, length, min_words)[0].tolist() for form in forms)
+    return length, next((x for x in places if x), [])
+
+
 def matched_windows(run: str, item: str, window: int, min_words: int) -> list[int]:
     """Positions of the item's windows that the run repeats with consistent slots."""
     codes = _Codes()
     ours, theirs = run.split(), item.split()
-    item_template = template(theirs, codes)
-    places = defaultdict(list)
-    for at, h in zip(*(x.tolist() for x in window_hashes(item_template, window, min_words)), strict=True):
-        places[h].append(at)
-    aligned = defaultdict(list)
-    for at, h in zip(*(x.tolist() for x in window_hashes(template(ours, codes), window, min_words)), strict=True):
-        for place in places.get(h, ()):
-            aligned[at - place].append(place)
+    forms = templates(theirs, codes)
+    length, counted = item_windows(forms, window, min_words)
+    wanted, places = set(counted), defaultdict(set)
+    for form in forms:
+        for at, h in zip(*(x.tolist() for x in window_hashes(form, length, min_words)), strict=True):
+            if at in wanted:
+                places[h].add(at)
+    aligned = defaultdict(set)
+    for form in templates(ours, codes):
+        for at, h in zip(*(x.tolist() for x in window_hashes(form, length, min_words)), strict=True):
+            for place in places.get(h, ()):
+                aligned[at - place].add(place)
+    plain = lambda word: word.strip(EDGE_MARKS).lower()
     found = set()
     for shift, starts in aligned.items():
         values: dict[str, str] = {}
-        for start in starts:
+        for start in sorted(starts):
             slots = {}
-            for i in range(start, start + window):
-                if item_template[i] <= NAME_SLOT:
-                    value = ours[i + shift].strip(EDGE_MARKS)
-                    if values.get(theirs[i].strip(EDGE_MARKS), value) != value or slots.setdefault(theirs[i].strip(EDGE_MARKS), value) != value:
+            for i in range(start, start + length):
+                if forms[0][i] <= NAME_SLOT:
+                    name, value = plain(theirs[i]), plain(ours[i + shift])
+                    if values.get(name, value) != value or slots.setdefault(name, value) != value:
                         break
             else:
                 values |= slots
@@ -120,14 +141,30 @@ def matched_windows(run: str, item: str, window: int, min_words: int) -> list[in
     return sorted(found)
 
 
-def _item_windows(text: Column, window: int, min_words: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def hashes(texts: pa.Array) -> pa.Array:
+def _item_shape(text: Column, window: int, min_words: int) -> Column:
+    """The window length of an item and how many of its windows count."""
+
+    @F.arrow_udf("array<int>")
+    def shape(texts: pa.Array) -> pa.Array:
         codes = _Codes()
-        found = (window_hashes(template((x.as_py() or "").split(), codes), window, min_words)[1] for x in texts)
-        return pa.array([h.view(np.int64).tolist() for h in found], pa.list_(pa.int64()))
+        found = (item_windows(templates((x.as_py() or "").split(), codes), window, min_words) for x in texts)
+        return pa.array([[length, len(places)] for length, places in found], pa.list_(pa.int32()))
 
-    return hashes(text)
+    return shape(text)
+
+
+def _window_hashes(text: Column, length: Column, min_words: int) -> Column:
+    """The different hashes of a text's windows of one length, in both forms."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array, lengths: pa.Array) -> pa.Array:
+        codes, out = _Codes(), []
+        for x, n in zip(texts, lengths, strict=True):
+            found = [window_hashes(form, n.as_py(), min_words)[1] for form in templates((x.as_py() or "").split(), codes)]
+            out.append(np.unique(np.concatenate(found)).view(np.int64).tolist())
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return hashes(text, length)
 
 
 def _filter_words(windows: DataFrame, filter_bits: int) -> bytes:
@@ -142,20 +179,26 @@ def _filter_words(windows: DataFrame, filter_bits: int) -> bytes:
     return np.unpackbits(table.view(np.uint8), bitorder="little").tobytes()
 
 
-def _runs(text: Column, marked: bytes, window: int, min_words: int, filter_bits: int) -> Column:
-    """The stretches of a text whose windows are all marked, as the words in them."""
+def _runs(text: Column, marked: bytes, lengths: list[int], min_words: int, filter_bits: int) -> Column:
+    """The stretches of a text whose windows of one length are all marked: that length and the words in them."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<length: int, run: string>>")
     def runs(texts: pa.Array) -> pa.Array:
         codes, table, out = _Codes(), np.frombuffer(marked, bool), []
         for x in texts:
-            words = (x.as_py() or "").split()
-            at, hashes = window_hashes(template(words, codes), window, min_words)
-            low, high = _bits(hashes, filter_bits)
-            hits = at[table[low] & table[high]]
-            breaks = np.nonzero(np.diff(hits) > 1)[0] + 1
-            out.append([" ".join(words[part[0] : part[-1] + window]) for part in np.split(hits, breaks) if len(part)])
-        return pa.array(out, pa.list_(pa.string()))
+            words, found = (x.as_py() or "").split(), []
+            forms = templates(words, codes)
+            for length in lengths:
+                hits = []
+                for form in forms:
+                    at, hashes = window_hashes(form, length, min_words)
+                    low, high = _bits(hashes, filter_bits)
+                    hits.append(at[table[low] & table[high]])
+                places = np.unique(np.concatenate(hits))
+                breaks = np.nonzero(np.diff(places) > 1)[0] + 1
+                found += [{"length": length, "run": " ".join(words[part[0] : part[-1] + length])} for part in np.split(places, breaks) if len(part)]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("length", pa.int32()), ("run", pa.string())])))
 
     return runs(text)
 
@@ -180,25 +223,26 @@ def benchmark_leaks(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select(F.col(item_col).alias("item"), F.col("text").alias("question")).dropDuplicates(["item"])
-    windows = items.select("item", F.explode(F.array_distinct(_item_windows(F.col("question"), window, min_words))).alias("hash"))
+    shape = _item_shape(F.col("question"), window, min_words)
+    items = items.withColumn("shape", shape).select("item", "question", F.col("shape")[0].alias("length"), F.col("shape")[1].alias("n_windows"))
+    items = items.where("n_windows > 0").checkpoint()
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most ``window`` values
+    windows = items.select("item", "length", F.explode(_window_hashes(F.col("question"), F.col("length"), min_words)).alias("hash"))
     marked = _filter_words(windows, filter_bits)
-    runs = docs.select(F.col(id_col).alias("doc"), F.explode(_runs(F.col(text_col), marked, window, min_words, filter_bits)).alias("run"))
-    runs = runs.distinct().checkpoint()
+    runs = docs.select(F.col(id_col).alias("doc"), F.explode(_runs(F.col(text_col), marked, lengths, min_words, filter_bits)).alias("found"))
+    runs = runs.select("doc", "found.*").distinct().checkpoint()
 
-    different = runs.groupBy("run").agg(F.lit(1).alias("one")).select("run")
-    probes = different.select("run", F.explode(F.array_distinct(_item_windows(F.col("run"), window, min_words))).alias("hash"))
-    sharing = probes.join(windows, "hash").select("run", "item").distinct()
+    different = runs.select("length", "run").distinct()
+    probes = different.select("length", "run", F.explode(_window_hashes(F.col("run"), F.col("length"), min_words)).alias("hash"))
+    sharing = probes.join(windows, ["length", "hash"]).select("length", "run", "item").distinct()
 
     @F.arrow_udf("array<int>")
     def consistent(run: pa.Array, item: pa.Array) -> pa.Array:
         found = [matched_windows(a.as_py(), b.as_py(), window, min_words) for a, b in zip(run, item, strict=True)]
         return pa.array(found, pa.list_(pa.int32()))
 
-    n_windows = F.size(_item_windows(F.col("question"), window, min_words))
-    checked = sharing.join(items.withColumn("n_windows", n_windows), "item").select(
-        "run", "item", "n_windows", consistent("run", "question").alias("places")
-    )
-    found = runs.join(checked.where(F.size("places") > 0), "run").groupBy("doc", "item").agg(
+    checked = sharing.join(items, ["length", "item"]).select("length", "run", "item", "n_windows", consistent("run", "question").alias("places"))
+    found = runs.join(checked.where(F.size("places") > 0), ["length", "run"]).groupBy("doc", "item").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("n_windows")).alias("share")
     )
     return found.where(F.col("share") >= min_share).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "share")

@@ -270,12 +270,23 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     rng = random.Random(8)
     texts = [f"{prose(rng, 30)} {question} {prose(rng, 30)}", asked_again, asked_again.replace("Jonas sees", "Petra sees"), question.upper(), other[:40], *ODD_TEXTS]
     found = template_leaks.benchmark_leaks(documents(spark, texts), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1)} | {(r["doc_id"], 1) for r in found if r["doc_id"] == 3}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1), (3, 1)}
     kept = template_leaks.without_leaks(documents(spark, texts), benchmark)
-    assert {0, 1}.isdisjoint(r["doc_id"] for r in kept.collect())
+    assert {0, 1, 3}.isdisjoint(r["doc_id"] for r in kept.collect())
     assert template_leaks.benchmark_leaks(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def test_leaks_with_names_at_sentence_starts(spark):
+    apples = "Tom has 5 apples in a basket. Tom gives 2 of them to a friend. Tom eats one more. How many are left?"
+    items = [(1, apples)]
+    texts = {
+        apples.replace("Tom", "Sara"): {1},
+        apples.lower(): {1},
+    }
+    found = template_leaks.benchmark_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, item) for i, expected in enumerate(texts.values()) for item in expected}
+
+
 # ---------------------------------------------------------------- SimHash
 
 
