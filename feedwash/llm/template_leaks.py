@@ -7,7 +7,8 @@ which finds questions asked with other names, and as plain words, which finds co
 upper or lower case.
 
 1. A bit map of fixed size marks the windows of ``window`` template words that occur
-   in the benchmark, in both forms. Each document is read once; stretches of words whose windows are all marked
+   in the benchmark, in both forms; an item with fewer words is one window of its own
+   length. Each document is read once; stretches of words whose windows are all marked
    are its runs. Few documents have any.
 2. Equal runs of different documents are handled once. Their windows are
    hash-joined with the benchmark's.
@@ -103,7 +104,7 @@ def _bits(hashes: np.ndarray, filter_bits: int) -> tuple[np.ndarray, np.ndarray]
 
 def item_windows(forms: list[np.ndarray], window: int, min_words: int) -> tuple[int, list[int]]:
     """An item's window length, and the positions that count: those that other names leave recognisable, or else all."""
-    length = window
+    length = min(window, max(len(forms[0]), 1))
     places = (window_hashes(form, length, min_words)[0].tolist() for form in forms)
     return length, next((x for x in places if x), [])
 
@@ -217,7 +218,7 @@ def benchmark_leaks(
     """A row (document id, item id, ``share`` of the item's windows found) for each leaked item.
 
     Defined results: NULL and empty texts leak nothing; benchmark items with fewer than
-    ``window`` words, or with slots only, cannot be found; rows that repeat a document
+    ``min_words`` words besides numbers and units cannot be found; rows that repeat a document
     id count as one document; empty tables give no rows. Items are told apart by id, so
     rows that repeat an item id should hold one text.
     """

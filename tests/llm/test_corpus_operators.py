@@ -276,12 +276,17 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert template_leaks.benchmark_leaks(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
-def test_leaks_with_names_at_sentence_starts(spark):
+def test_leaks_with_names_at_sentence_starts_and_short_items(spark):
     apples = "Tom has 5 apples in a basket. Tom gives 2 of them to a friend. Tom eats one more. How many are left?"
-    items = [(1, apples)]
+    items = [(1, apples), (2, "What is the capital of France?"), (3, "Who painted it?"), (4, "")]
     texts = {
         apples.replace("Tom", "Sara"): {1},
         apples.lower(): {1},
+        "Quiz\nWhat is the capital of France?": {2},
+        "They asked, what is the capital of France": {2},
+        "Berlin is the capital of Germany.": set(),
+        "Nobody knows who painted it.": {3},
+        "Who painted the house?": set(),
     }
     found = template_leaks.benchmark_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, item) for i, expected in enumerate(texts.values()) for item in expected}
