@@ -1,11 +1,25 @@
-"""Ready-to-run corpus jobs over a folder of Parquet tables (documents, labels, pages, benchmark)."""
+"""Ready-to-run corpus jobs over a folder of Parquet tables (documents, labels, pages, benchmark, embeddings)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwash.llm import compression_quality, line_dedup, outlier_rules, page_text, simhash, slot_table, template_leaks, toxicity, tree_bpe, url_rules
+from feedwash.llm import (
+    collocations,
+    compression_quality,
+    line_dedup,
+    outlier_rules,
+    page_text,
+    repeated_passages,
+    simhash,
+    slot_table,
+    template_leaks,
+    toxicity,
+    tree_bpe,
+    url_rules,
+    whitening,
+)
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 URL_RULES = (
@@ -91,3 +105,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
+    cut = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
