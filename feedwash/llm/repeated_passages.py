@@ -89,7 +89,7 @@ def suffix_tuples(texts: DataFrame, repeated: DataFrame, length: int) -> DataFra
     """The suffix tuples of all anchors that may be among the ``repeated`` hashes, as ``TUPLES``.
 
     A tuple's windows start from its first byte on. Equal tuples of a task's chunk of texts are
-    one row with all their places.
+    one row that counts them, with their places in different texts.
     """
     wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(repeated))
     schema = pa.schema([("anchor", pa.int64()), ("tuple", pa.binary()), ("before", pa.binary()), ("after", pa.binary()), ("copies", pa.int64()),
@@ -97,20 +97,23 @@ def suffix_tuples(texts: DataFrame, repeated: DataFrame, length: int) -> DataFra
 
     def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, dict] = {}
+        seen: set[bytes] = set()
         size = 0
         for batch in batches:
             for item in batch["text"]:
                 text = item.as_py()
                 key = hashlib.md5(text).digest()
+                new = key not in seen
+                seen.add(key)
                 for first, last, anchor, hashes in anchored_runs(text, length):
                     keep = may_hold(wanted.value, hashes)
                     rows = zip(first[keep].tolist(), last[keep].tolist(), anchor[keep].tolist(), hashes[keep].view(np.int64).tolist(), strict=True)
                     for a, b, p, value in rows:
-                        _add(held, value, text[a:p], text[p : b + length], 1, [{"text": key, "start": a}])
+                        _add(held, value, text[a:p], text[p : b + length], 1, [{"text": key, "start": a}] if new else [])
                 size += len(text)
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(list(held.values()), schema)
-                    held, size = {}, 0
+                    held, seen, size = {}, set(), 0
         yield pa.RecordBatch.from_pylist(list(held.values()), schema)
 
     return texts.mapInArrow(tuples, TUPLES)
@@ -185,14 +188,26 @@ def repeated_windows(anchors: np.ndarray, before: list[bytes], after: list[bytes
     return found
 
 
-def _sort_and_induce(tuples: DataFrame, length: int) -> DataFrame:
-    """For each tuple with repeated windows their runs, as first and last start within the tuple."""
-    shards = tuples.select("anchor", "tuple", "before", "after", "copies").repartition("anchor").sortWithinPartitions("anchor", "after", "tuple")
+def _sort_and_induce(tuples: DataFrame, contested: DataFrame, length: int) -> DataFrame:
+    """For each tuple with repeated windows their runs, as first and last start within the tuple.
+
+    Only ``contested`` anchors, which have different tuples, are sorted.
+    """
+    wanted = tuples.sparkSession.sparkContext.broadcast(bit_filter(contested))
+
+    @F.arrow_udf("boolean")
+    def is_contested(anchors: pa.Array) -> pa.Array:
+        return pa.array(may_hold(wanted.value, anchors.to_numpy().view(np.uint64)))
+
+    shards = tuples.where(is_contested("anchor")).select("anchor", "tuple", "before", "after", "copies")
+    shards = shards.repartition("anchor").sortWithinPartitions("anchor", "after", "tuple")
     run = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
     def verdicts(rows: list[tuple]) -> pa.RecordBatch:
         anchors, names, before, after, copies = zip(*rows, strict=True)
         found = repeated_windows(np.array(anchors), list(before), list(after), np.array(copies), length)
+        apart = np.concatenate([[True], np.diff(anchors) != 0, [True]])
+        found[apart[1:] & apart[:-1]] = False  # the only tuple of its anchor was let through by chance
         edges = np.diff(found.astype(np.int8), axis=1, prepend=0, append=0)
         (row, from_early), (_, to_early) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         size = np.fromiter(map(len, before), np.int64, len(before))[row]
@@ -218,28 +233,39 @@ def _sort_and_induce(tuples: DataFrame, length: int) -> DataFrame:
     return shards.mapInArrow(induce, "tuple binary, runs array<struct<first:long,last:long>>")
 
 
+def _by_anchor(tuples: DataFrame) -> DataFrame:
+    """For each anchor the least and the greatest of its tuples' names, which are equal if it has one tuple only."""
+    size = F.length("before") + F.length("after")
+    return tuples.groupBy("anchor").agg(
+        F.min("tuple").alias("least"), F.max("tuple").alias("greatest"), F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"), F.max(size).alias("size")
+    ).checkpoint()
+
+
 def repeated_starts(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """Where repeated windows start: runs ``first`` to ``last`` in each text, which ``key`` names by its digest."""
     spark = texts.sparkSession
+
+    def written(tuples: DataFrame) -> DataFrame:
+        folder = scratch_path(spark, "suffix-tuples")
+        tuples.write.option("compression", "zstd").parquet(folder)
+        return spark.read.parquet(folder)
+
     anchors = texts.select(F.explode(anchor_hashes(F.col("text"), length)).alias("anchor"))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
-    folder = scratch_path(spark, "suffix-tuples")
-    suffix_tuples(texts, repeated, length).write.parquet(folder)
-    tuples = spark.read.parquet(folder)
-    ready = []
+    tuples = written(suffix_tuples(texts, repeated, length))
+    groups = _by_anchor(tuples)
     for width in (max(1, length // 12), 1):
-        sizes = tuples.select("anchor", "tuple").distinct().groupBy("anchor").count()
-        crowded = sizes.where(F.col("count") > crowd).select("anchor").checkpoint()
+        crowded = groups.where((F.col("n") > crowd) & (F.col("least") != F.col("greatest"))).select("anchor")
         if crowded.isEmpty():
             break
-        ready.append(tuples.join(crowded, "anchor", "left_anti").select(tuples.columns))
-        folder = scratch_path(spark, f"suffix-tuples-{width}")
-        narrowed(tuples.join(crowded, "anchor").select(tuples.columns), length, width).write.parquet(folder)
-        tuples = spark.read.parquet(folder)
-    for other in ready:
-        tuples = tuples.unionByName(other)
-    runs = _sort_and_induce(tuples, length)
-    places = tuples.select("tuple", F.explode("places").alias("place")).select("tuple", "place.text", "place.start").distinct()
+        narrow = written(narrowed(tuples.join(crowded, "anchor").select(tuples.columns), length, width))
+        tuples = tuples.join(crowded, "anchor", "left_anti").select(tuples.columns).unionByName(narrow)
+        groups = _by_anchor(tuples)
+
+    sorted_runs = _sort_and_induce(tuples, groups.where("least <> greatest").select("anchor"), length)
+    every_window = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("size") - length).cast("long").alias("last")))
+    runs = groups.where("least = greatest and copies > 1").select(F.col("least").alias("tuple"), every_window.alias("runs")).unionByName(sorted_runs)
+    places = tuples.select("tuple", F.explode("places").alias("place")).select("tuple", "place.text", "place.start")
     found = spread_join(places, runs, "tuple", spread_by="text").select(F.col("text").alias("key"), "start", F.explode("runs").alias("run"))
     return found.select("key", (F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.last")).alias("last"))
 
