@@ -95,6 +95,24 @@ def test_line_splitting_rules(spark):
         assert n == len(expected), text
 
 
+def test_files_and_line_tables_split_alike(spark):
+    # Made-up lines that readers often take differently.
+    lines = [
+        "header,line", '"ab"cd,2', '"x" ,3', '"x"",4', 'a"b,"c""d""",', '"open, still open', '"",x', ",", '" ""a"" b",\t', "  ,lead", "short",
+        "1,2,3,4,5,6,7,8,9,10", "a,b\r", "\r", " \t ", "", '"a\rb",c', "é,\u2028,\ufeff", "\\,\\\"", "#x,y", "'q',r", '""""', '"a","b"x"y",c', "z" * 70_000,
+    ]
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(folder, "feed.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines))
+    from_lines = parse_csv_lines(_lines_df(spark, "\n".join(lines))).select(*RAW_COLUMNS)
+    expected = sorted(map(tuple, from_lines.collect()), key=str)
+    assert len(expected) == 20
+    assert sorted(map(tuple, read_raw_csv(spark, folder).collect()), key=str) == expected
+    from_source = read_source(spark, FeedSource(local_path=folder), with_source_file=True)
+    assert sorted((tuple(r)[:-1] for r in from_source.collect()), key=str) == expected
+    assert from_source.select("source_file").distinct().first()[0].endswith("feed.csv")
+
+
 def test_shape_audit(spark):
     # A made-up file: BOM header, CRLF endings, a short, a blank, a blank-looking and a long line.
     text = "\ufeffSTORE_ID,STORE_LOCATION,PRODUCT_CATEGORY,PRODUCT_ID,MRP,CP,DISCOUNT,SP,Date\r\na,b\r\n\r\n   \r\n1,2,3,4,5,6,7,8,9,10\r\n1,2,3,4,5,6,7,8,9\r"
