@@ -16,6 +16,7 @@ starting while one is active, and ``--retries`` re-runs a failed attempt.
 from __future__ import annotations
 
 import argparse
+import contextlib
 import os
 import sys
 
@@ -62,9 +63,9 @@ def _source(args) -> FeedSource:
     return FeedSource(store=store, bucket=args.bucket, key=args.key)
 
 
-def _sink(args, source: FeedSource):
+def _sink(args, source: FeedSource, lock: RunLock | None):
     if args.parquet_target:
-        return ParquetSink(args.parquet_target, (source.uri(),))
+        return ParquetSink(args.parquet_target, (source.uri(),), lock)
     if args.jdbc_url and args.jdbc_table:
         table = JdbcTable(
             url=args.jdbc_url,
@@ -74,7 +75,7 @@ def _sink(args, source: FeedSource):
             driver=args.jdbc_driver,
             truncate=args.truncate,
         )
-        return JdbcSink(table)
+        return JdbcSink(table, lock)
     raise SystemExit("give --parquet-target or both --jdbc-url and --jdbc-table")
 
 
@@ -87,15 +88,13 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit("the bronze copy would overwrite the files it is made from")
         land_raw(read_raw_csv(spark, args.inbox), source.uri(), options=source.options())
         return 0
-    sink = _sink(args, source)
-
-    quarantine = ParquetSink(args.quarantine_target, (source.uri(),)) if args.quarantine_target else None
+    lock = RunLock(spark, args.lock) if args.lock else None
+    sink = _sink(args, source, lock)
+    quarantine = ParquetSink(args.quarantine_target, (source.uri(),), lock) if args.quarantine_target else None
 
     def attempt():
-        if args.lock:
-            with RunLock(spark, args.lock):
-                return run_full_load(spark, read_source(spark, source), sink, quarantine=quarantine)
-        return run_full_load(spark, read_source(spark, source), sink, quarantine=quarantine)
+        with lock or contextlib.nullcontext():
+            return run_full_load(spark, read_source(spark, source), sink, quarantine=quarantine)
 
     counts = run_with_retry(attempt, retries=args.retries, wait_seconds=args.retry_wait).collect()[0]
     print(f"raw_rows={counts['raw_rows']} clean_rows={counts['clean_rows']} removed_rows={counts['removed_rows']}")

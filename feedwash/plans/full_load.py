@@ -10,21 +10,18 @@ scanned a second time for the preview or the write.
 
 from __future__ import annotations
 
-import contextlib
-import threading
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwash.operators.audit import quarantine_rejected_rows
 from feedwash.operators.counts import clean_groups, show_preview
+from feedwash.plans.run_lock import LostLock, RunLock
 from feedwash.plans.spec import RETAIL_SPEC, CleanSpec
 from feedwash.sources.jdbc import JdbcTable, write_jdbc_full_load
 from feedwash.sources.parquet import write_parquet_snapshot
@@ -38,23 +35,31 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSink:
-    """Replace a Parquet folder; refuses a folder overlapping any source path."""
+    """Replace a Parquet folder; refuses a folder overlapping any source path.
+
+    With a ``lock``, the run must still hold it when the new table takes the old one's place.
+    """
 
     uri: str
     sources: tuple[str, ...] = ()
+    lock: RunLock | None = None
 
     def write(self, df: DataFrame) -> None:
-        write_parquet_snapshot(df, self.uri, self.sources)
+        write_parquet_snapshot(df, self.uri, self.sources, before_switch=self.lock and self.lock.check)
 
 
 @dataclass(frozen=True)
 class JdbcSink:
-    """Replace a database table (drop and recreate, or truncate and refill)."""
+    """Replace the content of a database table, in one transaction.
+
+    With a ``lock``, the run must still hold it when the new rows take the old ones' place.
+    """
 
     table: JdbcTable
+    lock: RunLock | None = None
 
     def write(self, df: DataFrame) -> None:
-        write_jdbc_full_load(df, self.table)
+        write_jdbc_full_load(df, self.table, before_switch=self.lock and self.lock.check)
 
 
 def run_full_load(
@@ -90,72 +95,6 @@ def run_full_load(
     return spark.createDataFrame([(raw_rows, clean_rows, raw_rows - clean_rows)], COUNTS_SCHEMA)
 
 
-class RunLock:
-    """At most one active run: an exclusive marker file on the shared filesystem.
-
-    Creating the marker is atomic on HDFS-compatible stores and local disks. While a run
-    is active it renews the marker's time; a second start fails at once without touching
-    the target. A marker that was not renewed for ``expires_seconds``, as a killed run
-    leaves it, is taken over: it is renamed first, which only one of several starting
-    runs can do. The marker is removed when the run ends, successful or not.
-    """
-
-    def __init__(self, spark: SparkSession, lock_uri: str, expires_seconds: float = 600.0):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._make_path = jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(lock_uri)
-        self._fs = self._path.getFileSystem(conf)
-        self._expires = expires_seconds
-        self._ended = threading.Event()
-
-    def _renewed_at(self, path) -> float:
-        return self._fs.getFileStatus(path).getModificationTime() / 1000
-
-    def _take_over(self) -> bool:
-        """Move an expired marker away; False if it is live or another run was faster."""
-        try:
-            seen = self._renewed_at(self._path)
-            if time.time() - seen < self._expires:
-                return False
-            old = self._make_path(f"{self._path.toString()}.{uuid.uuid4().hex}")
-            if not self._fs.rename(self._path, old):
-                return False
-            if self._renewed_at(old) != seen:  # another run had just taken over: give its marker back
-                self._fs.rename(old, self._path)
-                return False
-            self._fs.delete(old, False)
-            return True
-        except Py4JJavaError:
-            return False
-
-    def _renew(self) -> None:
-        while not self._ended.wait(self._expires / 4):
-            with contextlib.suppress(Py4JJavaError):  # the next renewal comes well before the marker expires
-                self._fs.setTimes(self._path, int(time.time() * 1000), -1)
-
-    def _create(self) -> bool:
-        try:
-            return self._fs.createNewFile(self._path)
-        except Py4JJavaError as error:
-            if "FileAlreadyExists" in str(error.java_exception):
-                return False
-            raise
-
-    def __enter__(self) -> RunLock:
-        if not self._create() and not (self._take_over() and self._create()):
-            raise RuntimeError(f"another run holds {self._path.toString()}")
-        self._ended.clear()
-        self._renewal = threading.Thread(target=self._renew, daemon=True)
-        self._renewal.start()
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self._ended.set()
-        self._renewal.join()
-        self._fs.delete(self._path, False)
-
-
 def run_with_retry(job: Callable[[], DataFrame], retries: int = 1, wait_seconds: float = 0.0) -> DataFrame:
     """Run ``job``; after a failure run it again, up to ``retries`` more times."""
     attempt = 0
@@ -170,4 +109,4 @@ def run_with_retry(job: Callable[[], DataFrame], retries: int = 1, wait_seconds:
                 time.sleep(wait_seconds)
 
 
-__all__ = ["JdbcSink", "ParquetSink", "RunLock", "Sink", "run_full_load", "run_with_retry"]
+__all__ = ["JdbcSink", "LostLock", "ParquetSink", "RunLock", "Sink", "run_full_load", "run_with_retry"]
