@@ -22,7 +22,7 @@ from feedwash.functions.text import (
     strip_junk,
     trim_spaces,
 )
-from feedwash.operators import audit, counts, landings, merge, sales
+from feedwash.operators import audit, counts, landings, merge, sales, sketches
 from feedwash.operators.columns import normalize_names, order_columns, require_keys
 from feedwash.operators.graph import store_components
 from feedwash.operators.history import price_periods, table_history, week_completeness
@@ -177,8 +177,11 @@ def daily_sales_change_after_reload(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows dropped for a missing key, with the reason."""
-    return audit.quarantine_rejected_rows(feed(spark, tables_dir))
+    """Write the clean table and, beside it, the feed rows dropped for a missing key, with the reason; returns the latter."""
+    target, rejected = scratch_path(spark, "target"), scratch_path(spark, "quarantine")
+    sources = (tables_dir,)
+    run_full_load(spark, feed(spark, tables_dir), ParquetSink(target, sources), preview_rows=0, quarantine=ParquetSink(rejected, sources))
+    return spark.read.parquet(rejected)
 
 
 # ---------------------------------------------------------------- reports
@@ -245,22 +248,15 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw row count and an estimate of the clean row count, without a full dedupe.
+    """Raw row count and an estimate of the clean row count, without a full dedupe."""
+    return sketches.estimate_clean_rows(feed(spark, tables_dir))
 
-    One scan and no shuffle of rows: every keyed repaired row is fingerprinted
-    with a 64-bit hash of its nine values and a NULL mask, and a HyperLogLog++
-    sketch with a relative standard deviation of 0.4% (2^17 registers, merged
-    from one partial sketch per task) counts distinct fingerprints.
-    """
-    f = feed(spark, tables_dir)
-    rep = repair_rows(f, RETAIL_SPEC)
-    mask = sum(F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(CLEAN_COLUMNS))
-    keyed = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
-    fp = F.when(keyed, F.xxhash64(*[F.col(c) for c in CLEAN_COLUMNS], mask))
-    return rep.agg(
-        F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
-        F.approx_count_distinct(fp, 0.004).cast("double").alias("clean_rows_est"),
-    )
+
+def approx_clean_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated clean rows landed up to each day, from one stored sketch per landing."""
+    store = scratch_path(spark, "landing-sketches")
+    sketches.landing_sketches(table(spark, tables_dir, "txn_feed")).write.parquet(store)
+    return sketches.growth_by_day(spark.read.parquet(store))
 
 
 def price_identity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

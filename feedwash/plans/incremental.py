@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedwash.operators.landings import landing_rows, pending_landings
 from feedwash.operators.merge import new_rows
 from feedwash.plans.spec import CLEAN_COLUMNS, RETAIL_SPEC, CleanSpec, clean_table
+from feedwash.sources.parquet import path_exists
 
 RUN_LOG_COLUMNS = ("run_id", "file_id", "source_file", "attempt", "started_at", "finished_at", "status", "error")
 RUN_LOG_SCHEMA = (
@@ -27,15 +28,9 @@ RUN_LOG_SCHEMA = (
 )
 
 
-def _path_exists(spark: SparkSession, uri: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_run_log(spark: SparkSession, uri: str) -> DataFrame:
     """The job's own attempt rows; empty when the log does not exist yet."""
-    if _path_exists(spark, uri):
+    if path_exists(spark, uri):
         return spark.read.schema(RUN_LOG_SCHEMA).parquet(uri)
     return spark.createDataFrame([], RUN_LOG_SCHEMA)
 

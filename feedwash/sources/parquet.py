@@ -61,6 +61,11 @@ def refuse_overlap(target: str, sources: Sequence[str]) -> None:
         raise ValueError(f"target {target} overlaps a source path; refusing to overwrite it")
 
 
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _folder(spark: SparkSession, uri: str):
     """The folder's filesystem, its path, and a function that gives paths beside it."""
     make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
