@@ -77,10 +77,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of what they decode to."""
     tokenizer = tree_bpe.SparkTokenizer(spark)
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", tree_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    tokens = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("tokens"))
+    return tokens.select(
+        "doc_id", tree_bpe.token_count(F.col("tokens.ids")).alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

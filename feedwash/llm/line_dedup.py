@@ -28,12 +28,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwash.llm.spread_join import spread_join
 from feedwash.session import ensure_checkpoint_dir
 
 SPACE = b" \t\n\v\f\r"
 SLOTS = 4
 FIRST_BUCKETS = 256
 MAX_KICKS = 200
+LINES_PER_SHARD = 20_000_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -227,13 +229,13 @@ class LineIndex:
 def _deduplicated(docs: DataFrame, min_docs: int, min_chars: int, id_col: str, text_col: str) -> DataFrame:
     """``doc``: the row as it was; ``cut``: its kept text, number of lines and of dropped lines."""
     ensure_checkpoint_dir(docs.sparkSession)
-    index = LineIndex.empty(docs.sparkSession, min_docs, min_chars)
-    references = index.references(docs, id_col, text_col).checkpoint()
-    index = index.add(references)
+    references = LineIndex.empty(docs.sparkSession, min_docs, min_chars).references(docs, id_col, text_col).checkpoint()
+    n_shards = max(64, references.count() // LINES_PER_SHARD)
+    index = LineIndex.empty(docs.sparkSession, min_docs, min_chars, n_shards).add(references)
     candidates = index.may_repeat(references).checkpoint()
     keepers = candidates.groupBy("key").agg(F.max("id").alias("keeper"))
     repeated = keepers.join(index.counts.where(F.col("n_docs") >= min_docs), "key").select("key", "keeper")
-    losing = candidates.join(repeated, "key").where(F.col("id") != F.col("keeper"))
+    losing = spread_join(candidates, repeated, "key", spread_by="id").where(F.col("id") != F.col("keeper"))
     dropped = losing.groupBy("id").agg(F.collect_set("key").alias("gone"))
     joined = docs.select(F.struct("*").alias("doc")).join(dropped, F.col(f"doc.`{id_col}`") == F.col("id"), "left")
     return joined.select("doc", without_lines(F.col(f"doc.`{text_col}`"), F.col("gone"), min_chars).alias("cut"))

@@ -39,6 +39,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# Elements that hold running text: their class says how it looks, not that it is furniture.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption table thead tbody tr td th dt dd".split())
 MAIN = frozenset(("article", "main"))
 SELF_CLOSING = {"p": frozenset("p".split()), "li": frozenset("li".split())}
 NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -53,7 +55,7 @@ def _is_chrome(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) ->
             return True
         if name in ("hidden",) or (name == "aria-hidden" and value == "true"):
             return True
-        if name in ("class", "id") and tag not in ("html", "body", *MAIN):
+        if name in ("class", "id") and tag not in ("html", "body", *MAIN, *(PROSE if in_main else ())):
             for word in (value or "").split():
                 parts = [p.lower() for p in NAME_PART.findall(word)]
                 if parts and (parts[0] in CHROME_WORDS or parts[-1] in CHROME_WORDS) and not (in_main and "header" in parts):
@@ -177,14 +179,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Character references are decoded, white space inside a block is one space.
 
     Defined results: NULL or empty pages and pages without main text have empty text;
-    pages with a NULL url form a host of their own; rows that repeat a whole page are one
-    page, so they do not make each other's text repeated; an empty table gives no rows.
+    pages with a NULL url form a host of their own; pages of a host whose open text is equal
+    are one page, whatever their ids and urls, so they do not make each other's text repeated; an empty table gives no rows.
     """
     spark = pages.sparkSession
     folder = scratch_path(spark, "page-blocks")
-    page_key = F.xxhash64(F.col(id_col), F.col(url_col), F.col(html_col)).alias("page")
-    read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), page_key, _parsed(F.col(html_col), min_run).alias("read"))
-    read.select("id", "url", "page", "read.*").write.parquet(folder)
+    read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), _parsed(F.col(html_col), min_run).alias("read"))
+    read.select("id", "url", F.xxhash64(url_host(F.col("url")), "read.suffixes").alias("page"), "read.*").write.parquet(folder)
     blocks = spark.read.parquet(folder)
 
     open_pages = blocks.where(F.size("suffixes") > 0).withColumn("host", url_host(F.col("url")))

@@ -6,15 +6,16 @@ and go on in lower case, common words aside) are matched in two forms: as placeh
 which finds questions asked with other names, and as plain words, which finds copies in
 upper or lower case.
 
-1. A bit map of fixed size marks the windows of ``window`` template words that occur
+1. A bit map of bounded size marks the windows of ``window`` template words that occur
    in the benchmark, in both forms; an item with fewer words is one window of its own
    length. Each document is read once; stretches of words whose windows are all marked
    are its runs. Few documents have any.
 2. Equal runs of different documents are handled once. Their windows are
-   hash-joined with the benchmark's.
-3. For each run and item that share windows, slots are checked: along one alignment,
-   equal values in the item must stand for equal values in the run. Windows that
-   break this do not count.
+   hash-joined with the rarest windows of each item, just more than a leak may lack. So
+   every leak is met, while a phrase that many items share joins nothing.
+3. For each document and item that met, all runs of the document are compared with the item
+   and slots are checked: along one alignment, equal values in the item must stand for
+   equal values in the run. Windows that break this do not count.
 4. A document leaks an item when its runs hold at least ``min_share`` of the item's
    windows.
 """
@@ -27,7 +28,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwash.session import ensure_checkpoint_dir
@@ -52,6 +53,7 @@ COMMON = frozenset(
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 8, 16, 24  # above the flag bit, below every word's hash in practice
 CAPITALISED = 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
+MOST_FILTER_BITS = 26  # the bit map has two to this power at most; a fuller one lets more text through and loses none
 
 
 def _word_code(word: str) -> int:
@@ -154,6 +156,38 @@ def _item_shape(text: Column, window: int, min_words: int) -> Column:
     return shape(text)
 
 
+def _counted_windows(text: Column, window: int, min_words: int) -> Column:
+    """The windows of an item that count: their positions with their hashes, one in each form."""
+
+    @F.arrow_udf("array<struct<place: int, hash: long>>")
+    def windows(texts: pa.Array) -> pa.Array:
+        codes, out = _Codes(), []
+        for x in texts:
+            forms = templates((x.as_py() or "").split(), codes)
+            length, counted = item_windows(forms, window, min_words)
+            found = (zip(at.tolist(), h.view(np.int64).tolist(), strict=True) for at, h in (window_hashes(f, length, min_words) for f in forms))
+            out.append([{"place": at, "hash": h} for part in found for at, h in part if at in set(counted)])
+        return pa.array(out, pa.list_(pa.struct([("place", pa.int32()), ("hash", pa.int64())])))
+
+    return windows(text)
+
+
+def _rarest_windows(items: DataFrame, window: int, min_words: int, min_share: float) -> DataFrame:
+    """Columns ``length``, ``hash`` and ``item``: so many of each item's windows that a leak cannot lack them all.
+
+    Taken are those that the fewest items share.
+    """
+    found = items.select("item", "length", "n_windows", F.explode(_counted_windows(F.col("question"), window, min_words)).alias("w"))
+    found = found.select("item", "length", "n_windows", "w.*")
+    shared = found.groupBy("length", "hash").agg(F.count_distinct("item").alias("n_items"))
+    places = found.join(shared, ["length", "hash"]).groupBy("item", "length", "n_windows", "place").agg(
+        F.max("n_items").alias("n_items"), F.collect_set("hash").alias("hashes")
+    )
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n_items", "place"))
+    may_lack = F.floor(F.col("n_windows") * (1 - min_share) + 1e-9)
+    return places.withColumn("rank", rank).where(F.col("rank") <= may_lack + 1).select("item", "length", F.explode("hashes").alias("hash")).distinct()
+
+
 def _window_hashes(text: Column, length: Column, min_words: int) -> Column:
     """The different hashes of a text's windows of one length, in both forms."""
 
@@ -169,7 +203,7 @@ def _window_hashes(text: Column, length: Column, min_words: int) -> Column:
 
 
 def _filter_words(windows: DataFrame, filter_bits: int) -> bytes:
-    """The benchmark's windows as a bit map of fixed size, put together in 64-bit words by Spark."""
+    """The benchmark's windows as a bit map, put together in 64-bit words by Spark."""
     low = F.col("hash").bitwiseAND(F.lit((1 << filter_bits) - 1))
     high = F.shiftrightunsigned("hash", 64 - filter_bits)
     bits = windows.select(F.explode(F.array(low, high)).alias("bit"))
@@ -210,7 +244,6 @@ def benchmark_leaks(
     window: int = 5,
     min_share: float = 0.8,
     min_words: int = 2,
-    filter_bits: int = 22,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -229,13 +262,16 @@ def benchmark_leaks(
     items = items.where("n_windows > 0").checkpoint()
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most ``window`` values
     windows = items.select("item", "length", F.explode(_window_hashes(F.col("question"), F.col("length"), min_words)).alias("hash"))
+    filter_bits = min(MOST_FILTER_BITS, max(22, (8 * windows.count()).bit_length()))
     marked = _filter_words(windows, filter_bits)
     runs = docs.select(F.col(id_col).alias("doc"), F.explode(_runs(F.col(text_col), marked, lengths, min_words, filter_bits)).alias("found"))
     runs = runs.select("doc", "found.*").distinct().checkpoint()
 
     different = runs.select("length", "run").distinct()
     probes = different.select("length", "run", F.explode(_window_hashes(F.col("run"), F.col("length"), min_words)).alias("hash"))
-    sharing = probes.join(windows, ["length", "hash"]).select("length", "run", "item").distinct()
+    met = probes.join(_rarest_windows(items, window, min_words, min_share), ["length", "hash"]).select("length", "run", "item").distinct()
+    pairs = runs.join(met, ["length", "run"]).select("doc", "length", "item").distinct()
+    sharing = runs.join(pairs, ["doc", "length"]).select("length", "run", "item").distinct()
 
     @F.arrow_udf("array<int>")
     def consistent(run: pa.Array, item: pa.Array) -> pa.Array:

@@ -8,8 +8,9 @@
    patterns (at most 2 to the number of voters) are fitted by expectation
    maximisation: each voter's accuracy in either class, and the correlations
    between voters, which lower the weight of voters that repeat each other.
-3. Classifier. A logistic regression over terms learns from the label model's
-   posterior labels of the sample; it scores every text.
+3. Classifier. A logistic regression over all telling terms learns from the label
+   model's posterior labels of the sample; it scores every text. Long texts hold
+   rare words by chance, so their scores are tempered by their number of words.
 
 Defined results: NULL and empty texts hold no term and get the score of a text
 without terms; texts are read whole; repeated rows get equal scores; an empty
@@ -19,6 +20,7 @@ score is 0.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 EDGE_MARKS = ".,;:!?\"'()[]{}|*%#&$<>"
 PREFIX_LENGTHS = (4, 5, 6)
 EXCLAMATION_RUN = re.compile(r"!!")
+SHORT_TEXT = 100  # distinct words
 N_PATTERNS = 2  # voters that look at patterns; they come after the lexicons
 
 
@@ -125,15 +128,21 @@ class ToxicityModel:
 
     bias: float
     weights: dict[str, float] = field(default_factory=dict)
+    length_weight: float = 2.0
+
+    def temper(self, n_words: int) -> float:
+        """What a text's number of distinct words takes off its evidence; nothing up to ``SHORT_TEXT``."""
+        return self.length_weight * math.log(max(1, n_words / SHORT_TEXT))
 
     def score(self, text: Column) -> Column:
         """Score a text column, as an expression that keeps the rows' other columns."""
-        weights, bias = self.weights, self.bias
+        weights, bias, temper = self.weights, self.bias, self.temper
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
             memo = _Memo(lambda w: sum(weights.get(t, 0.0) for t in word_terms(w)))
-            logits = np.array([bias + sum(memo[w] for w in text_tokens(x)) for x in texts.to_pylist()])
+            found = (text_tokens(x) for x in texts.to_pylist())
+            logits = np.array([bias + sum(memo[w] for w in words) - temper(len(words)) for words in found])
             return pa.array(1 / (1 + np.exp(-np.clip(logits, -700, 700))), pa.float64())
 
         return chance(text)
@@ -159,12 +168,13 @@ class LabelledWords:
                 yield {t for w in words.as_py() for t in word_terms(w)}
 
 
-def find_terms(sample: LabelledWords, odds: float, evidence: float) -> tuple[list[str], list[str]]:
+def find_terms(sample: LabelledWords, odds: float, word_odds: float, evidence: float, spread: float) -> tuple[list[str], list[str]]:
     """(lexicon terms, all telling terms) of a labelled sample, the most telling first.
 
-    A term of the toxic texts is telling if its split between toxic and clean texts is
-    more surprising than ``evidence``, which keeps chance finds among very many terms
-    out. Lexicon terms are besides at least ``odds`` times as frequent in toxic texts.
+    A term is telling if three toxic texts and a share ``spread`` of them hold it, and its split
+    between toxic and clean texts is more surprising than ``evidence``; both keep chance finds
+    among very many terms out. Lexicon terms are besides at least ``odds`` times as frequent
+    in toxic texts, or ``word_odds`` times for whole words, which are rarer than their beginnings.
     """
     n_toxic = sum(sample.labels)
     n_clean = len(sample.labels) - n_toxic
@@ -173,13 +183,14 @@ def find_terms(sample: LabelledWords, odds: float, evidence: float) -> tuple[lis
     toxic, clean = Counter(), Counter()
     for terms in sample.terms(True):
         toxic.update(terms)
-    toxic = Counter({t: n for t, n in toxic.items() if n > 2})
+    toxic = Counter({t: n for t, n in toxic.items() if n >= max(3, spread * n_toxic)})
     for terms in sample.terms(False):
         clean.update(terms & toxic.keys())
     share = n_toxic / len(sample.labels)
     score = {t: _surprise(toxic[t], toxic[t] + clean[t], share) for t in toxic}
     telling = sorted((t for t in score if score[t] >= evidence), key=lambda t: (-score[t], t))
-    return [t for t in telling if toxic[t] / n_toxic > odds * (clean[t] + 0.5) / n_clean], telling
+    least = {t: word_odds if t.startswith("=") else odds for t in telling}
+    return [t for t in telling if toxic[t] / n_toxic > least[t] * (clean[t] + 0.5) / n_clean], telling
 
 
 def deal_lexicons(terms: list[str], n_lexicons: int) -> dict[str, int]:
@@ -205,17 +216,37 @@ def vote_patterns(lexicon: dict[str, int], n_lexicons: int) -> Callable[[Column]
     return votes
 
 
-def _logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 12) -> np.ndarray:
-    """Newton steps for a ridge logistic regression on soft labels; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], ridge)
-    penalty[-1] = 1e-3
+def _logistic_fit(rows: np.ndarray, terms: np.ndarray, n_terms: int, y: np.ndarray, ridge: float, steps: int = 15) -> np.ndarray:
+    """A ridge logistic regression on soft labels by Newton steps; the last weight is the bias.
+
+    ``rows`` and ``terms`` say which text holds which term. The equations of a step are solved by
+    conjugate gradients, which only need such pairs, however many terms there are.
+    """
+
+    def forward(w: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, w[terms], len(y)) + w[-1]
+
+    def back(r: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(terms, r[rows], n_terms), r.sum())
+
+    penalty = np.append(np.full(n_terms, ridge), 1e-3)
+    w = np.zeros(n_terms + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - y) + penalty * w
-        curvature = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
-        w = w - np.linalg.solve(curvature, gradient)
+        p = 1 / (1 + np.exp(-np.clip(forward(w), -30, 30)))
+        curvature = p * (1 - p) + 1e-6
+        scale = back(curvature) + penalty
+        left = -(back(p - y) + penalty * w)
+        step, way, size = np.zeros_like(w), left / scale, left @ (left / scale)
+        goal = 1e-16 * size
+        for _ in range(4 * len(w)):
+            if size <= goal:
+                break
+            image = back(curvature * forward(way)) + penalty * way
+            length = size / (way @ image)
+            step, left = step + length * way, left - length * image
+            size, last = left @ (left / scale), size
+            way = left / scale + size / last * way
+        w = w + step
     return w
 
 
@@ -228,10 +259,11 @@ def learn_toxicity(
     max_toxic: int = 3000,
     max_clean: int = 6000,
     n_lexicons: int = 8,
-    max_terms: int = 600,
     odds: float = 100.0,
-    evidence: float = 24.0,
-    ridge: float = 0.5,
+    word_odds: float = 20.0,
+    evidence: float = 12.0,
+    spread: float = 0.008,
+    ridge: float = 0.1,
 ) -> ToxicityModel:
     """Learn the classifier from the corpus and at most ``max_toxic`` and ``max_clean`` labelled rows.
 
@@ -255,7 +287,7 @@ def learn_toxicity(
     table = picked.select("is_toxic", distinct_words("text").alias("words"), shape(F.col("text")).alias("shape")).toArrow()
     sample = LabelledWords(table["is_toxic"].to_pylist(), table["words"])
     shapes = table["shape"].to_numpy()
-    lexicon_terms, telling = find_terms(sample, odds, evidence)
+    lexicon_terms, telling = find_terms(sample, odds, word_odds, evidence, spread)
     if not lexicon_terms:
         return ToxicityModel(bias=-700.0)
 
@@ -265,16 +297,16 @@ def learn_toxicity(
     n_voters = n_lexicons + N_PATTERNS
     model = fit_label_model([r["votes"] for r in patterns], [r["count"] for r in patterns], n_voters)
 
-    terms = list(dict.fromkeys([*lexicon_terms[: max_terms // 2], *telling]))[:max_terms]
-    column = {t: i for i, t in enumerate(terms)}
-    x = np.zeros((len(shapes), len(terms)), np.float32)
+    column = {t: i for i, t in enumerate(telling)}
+    held: list[np.ndarray] = []
     votes = np.zeros((len(shapes), n_voters))
     votes[:, n_lexicons:] = shapes[:, None] >> np.arange(N_PATTERNS) & 1
     for row, found in enumerate(sample.terms()):
-        x[row, [column[t] for t in found & column.keys()]] = 1
+        held.append(np.array([column[t] for t in found & column.keys()], np.int64))
         votes[row, [lexicon[t] for t in found & lexicon.keys()]] = 1
-    weights = _logistic_fit(x, model.posterior(votes), ridge)
-    return ToxicityModel(float(weights[-1]), {t: float(w) for t, w in zip(terms, weights, strict=False)})
+    rows = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    weights = _logistic_fit(rows, np.concatenate(held), len(telling), model.posterior(votes), ridge)
+    return ToxicityModel(float(weights[-1]), {t: float(w) for t, w in zip(telling, weights, strict=False)})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7) -> DataFrame:

@@ -124,6 +124,19 @@ class SparkTokenizer:
 
         return encoded(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """Text to a struct of its packed token ``ids`` and the bytes that they decode to, ``decoded``."""
+        name = self._file
+        kind = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+        @F.arrow_udf("struct<ids:binary,decoded:binary>")
+        def encoded_and_decoded(texts: pa.Array) -> pa.Array:
+            tokenizer = _shipped_tokenizer(name)
+            ids = (tokenizer.encode(x.as_py() or "") for x in texts)
+            return pa.array([{"ids": np.array(x, "<u4").tobytes(), "decoded": tokenizer.decode(x)} for x in ids], kind)
+
+        return encoded_and_decoded(text)
+
     def decode(self, packed: Column) -> Column:
         """Packed token ids to the text's bytes (binary)."""
         name = self._file

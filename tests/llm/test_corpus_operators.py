@@ -240,6 +240,14 @@ def test_page_text(spark):
 # ---------------------------------------------------------------- byte-level BPE
 
 
+def test_page_text_keeps_prose_with_telling_class_names_and_copied_pages(spark):
+    story = "<p class='social'>Neighbours met in the square.</p><p class='share-price'>Shares rose by a tenth.</p><div class='share'>Tweet this</div>"
+    open_page = "<body><div>one two three four five six seven eight nine ten</div></body>"
+    rows = [(1, "http://a.b/1", f"<article>{story}</article>"), (2, "http://a.b/2", open_page), (3, "http://a.b/3", open_page)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == ["Neighbours met in the square.\nShares rose by a tenth.", *["one two three four five six seven eight nine ten"] * 2]
+
+
 def test_tree_encoding_equals_encoding_in_one_piece(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = tree_bpe.read_ranks(path)
@@ -292,6 +300,25 @@ def test_leaks_with_names_at_sentence_starts_and_short_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, item) for i, expected in enumerate(texts.values()) for item in expected}
 
 
+def test_leaks_among_items_that_share_a_phrase_match_brute_force(spark):
+    rng = random.Random(9)
+    phrase = "read the following text and choose the best answer"
+    items = [(i, f"{phrase} {prose(rng, rng.randint(1, 30))}" if i % 3 else prose(rng, 12)) for i in range(40)]
+    parts = [text.split() for _, text in items]
+    texts = [phrase, *(f"{prose(rng, 9)} {text}" for _, text in items[:9])]
+    for words in parts[9:]:  # pieces of an item in two places of a document, some words lost between them
+        cut, lost = rng.randrange(len(words)), rng.randint(0, 4)
+        texts.append(" ".join([*words[:cut], prose(rng, 8), *words[cut + lost :]]))
+    expected = set()
+    for doc, text in enumerate(texts):
+        for item, question in items:
+            shape = template_leaks.item_windows(template_leaks.templates(question.split(), template_leaks._Codes()), 5, 2)
+            if len(template_leaks.matched_windows(text, question, 5, 2)) >= 0.8 * len(shape[1]):
+                expected.add((doc, item))
+    found = template_leaks.benchmark_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and 9 < len(expected) < 80
+
+
 # ---------------------------------------------------------------- SimHash
 
 
