@@ -45,9 +45,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The documents with their packed token ids, the token count, and whether the ids decode to the text."""
     tokenizer = tree_bpe.SparkTokenizer(spark)
     names = ("token_ids", "n_tokens", "decodes_back")
-    encoded = docs.select(*(F.col(c) for c in docs.columns if c not in names), tokenizer.encode(F.col("text")).alias("token_ids"))
-    same = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": tree_bpe.token_count(F.col("token_ids")), "decodes_back": same})
+    kept = [c for c in docs.columns if c not in names]
+    encoded = docs.select(*kept, tokenizer.round_trip(F.col("text")).alias("token_ids"))
+    same = F.col("token_ids.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    ids = F.col("token_ids.ids")
+    return encoded.select(*kept, ids.alias("token_ids"), tree_bpe.token_count(ids).alias("n_tokens"), same.alias("decodes_back"))
 
 
 STAGES = [
