@@ -70,7 +70,7 @@ def _word_code(word: str) -> int:
 
 class _Codes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         code = self[word] = _word_code(word)
         return code

@@ -61,7 +61,7 @@ def pattern_votes(text: str | None) -> int:
 class _Memo(dict):
     """Remembers what a function gives for a word; forgets everything when it grows too large."""
 
-    def __init__(self, of: Callable, limit: int = 300_000):
+    def __init__(self, of: Callable, limit: int = 100_000):
         super().__init__()
         self._of, self._limit = of, limit
 
@@ -141,7 +141,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
             memo = _Memo(lambda w: sum(weights.get(t, 0.0) for t in word_terms(w)))
-            found = (text_tokens(x) for x in texts.to_pylist())
+            found = (text_tokens(x.as_py()) for x in texts)
             logits = np.array([bias + sum(memo[w] for w in words) - temper(len(words)) for words in found])
             return pa.array(1 / (1 + np.exp(-np.clip(logits, -700, 700))), pa.float64())
 
@@ -206,8 +206,8 @@ def vote_patterns(lexicon: dict[str, int], n_lexicons: int) -> Callable[[Column]
     def votes(texts: pa.Array) -> pa.Array:
         memo = _Memo(lambda w: sum({1 << lexicon[t] for t in word_terms(w) if t in lexicon}))
         out = []
-        for text in texts.to_pylist():
-            bits = 0
+        for item in texts:
+            text, bits = item.as_py(), 0
             for w in text_tokens(text):
                 bits |= memo[w]
             out.append(bits | pattern_votes(text) << n_lexicons)
@@ -260,10 +260,10 @@ def learn_toxicity(
     max_clean: int = 6000,
     n_lexicons: int = 8,
     odds: float = 100.0,
-    word_odds: float = 20.0,
+    word_odds: float = 40.0,
     evidence: float = 12.0,
-    spread: float = 0.008,
-    ridge: float = 0.1,
+    spread: float = 0.01,
+    ridge: float = 0.5,
 ) -> ToxicityModel:
     """Learn the classifier from the corpus and at most ``max_toxic`` and ``max_clean`` labelled rows.
 
@@ -284,7 +284,8 @@ def learn_toxicity(
     # At most max_toxic + max_clean ids: small enough for every executor.
     picked = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "id")
     shape = vote_patterns({}, 0)
-    table = picked.select("is_toxic", distinct_words("text").alias("words"), shape(F.col("text")).alias("shape")).toArrow()
+    marked = picked.select("is_toxic", distinct_words("text").alias("words"), shape(F.col("text")).alias("shape"))
+    table = marked.distinct().toArrow()  # copies of a text would make all its words telling
     sample = LabelledWords(table["is_toxic"].to_pylist(), table["words"])
     shapes = table["shape"].to_numpy()
     lexicon_terms, telling = find_terms(sample, odds, word_odds, evidence, spread)
