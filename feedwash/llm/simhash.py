@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwash.llm.components import linked_components
-from feedwash.session import ensure_checkpoint_dir
+from feedwash.session import ensure_checkpoint_dir, scratch_path
 
 HASH_SEED = 42
 BLOCK = 65_536
@@ -148,3 +148,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     return marked.join(component, "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each component of near-duplicates: that with the smallest id.
+
+    Defined results: exactly one row of a component stays, whatever its ids are. Rows
+    with a NULL id count as larger than all others; among rows that share an id, one
+    stays. Rows are told apart by a number that is written with them, to the session's
+    shared scratch folder, before it is used, so a repeated task sees the same numbers.
+    """
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "numbered-documents")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    doc_id = F.col("doc")[id_col]
+    ranked = numbered.select(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row").alias("rank"), F.col("doc")[text_col].alias("text"))
+    groups = near_duplicates(ranked, shingle_words, max_bits, id_col="rank", text_col="text")
+    copies = groups.where(F.col("rank.row") != F.col("component_id.row")).select("rank.row")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")

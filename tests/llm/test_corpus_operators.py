@@ -337,6 +337,17 @@ def test_simhash_groups_match_brute_force(spark):
     assert [r["component_id"] for r in got] == component
 
 
+def test_one_row_of_each_group_stays_also_without_or_with_repeated_ids(spark):
+    rng = random.Random(10)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(3, a), (1, a), (None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, a), (None, b), (7, c), (7, d), (8, None)], key=str)
+    assert simhash.keep_one_of_each(docs.limit(0)).isEmpty()
+
+
 def test_large_posting_lists_keep_all_components():
     members = np.random.default_rng(1).integers(0, 2**16, 3000).astype(np.uint64)
     members = np.unique(members)
