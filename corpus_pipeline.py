@@ -30,10 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """One document, that with the smallest id, of each group of near-duplicates; one row also where ids are NULL or repeat."""
+    return simhash.keep_one_of_each(docs, shingle_words=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
