@@ -23,7 +23,7 @@ from feedwash.operators.audit import quarantine_rejected_rows
 from feedwash.operators.counts import clean_groups, show_preview
 from feedwash.plans.run_lock import LostLock, RunLock
 from feedwash.plans.spec import RETAIL_SPEC, CleanSpec
-from feedwash.sources.jdbc import JdbcTable, write_jdbc_full_load
+from feedwash.sources.jdbc import JdbcTable, read_jdbc_table, write_jdbc_full_load
 from feedwash.sources.parquet import write_parquet_snapshot
 
 COUNTS_SCHEMA = "raw_rows bigint, clean_rows bigint, removed_rows bigint"
@@ -47,6 +47,9 @@ class ParquetSink:
     def write(self, df: DataFrame) -> None:
         write_parquet_snapshot(df, self.uri, self.sources, before_switch=self.lock and self.lock.check)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.uri)
+
 
 @dataclass(frozen=True)
 class JdbcSink:
@@ -61,6 +64,9 @@ class JdbcSink:
     def write(self, df: DataFrame) -> None:
         write_jdbc_full_load(df, self.table, before_switch=self.lock and self.lock.check)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_jdbc_table(spark, self.table)
+
 
 def run_full_load(
     spark: SparkSession,

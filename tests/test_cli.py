@@ -44,6 +44,22 @@ def test_land_command_keeps_every_value(spark, tmp_path):
         main(["land", "--from", str(tmp_path / "in"), "--to", str(tmp_path / "in")])
 
 
+def test_daily_command_lands_loads_and_shows_the_target(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(FEED)
+    (tmp_path / "in" / "b.csv").write_text(FEED.replace("AB1", "CD2"))
+    inbox, bronze, target, rejected = (str(tmp_path / x) for x in ("in", "bronze", "out", "rejected"))
+    args = ["daily", "--from", inbox, "--parquet-target", target, "--quarantine-target", rejected, "--lock", str(tmp_path / "run.lock")]
+    for _ in range(2):
+        assert main([*args, "--to", bronze]) == 0
+        assert sorted(r["store_id"] for r in spark.read.parquet(target).collect()) == ["AB1", "CD2"]
+    assert spark.read.parquet(rejected).count() == 2
+    assert {p.name for p in (tmp_path / "bronze").glob("source_file=*")} == {"source_file=a.csv", "source_file=b.csv"}
+    assert not (tmp_path / "run.lock").exists()
+    with pytest.raises(SystemExit):
+        main([*args, "--to", inbox])
+
+
 def test_daily_run_retries_a_failed_load_and_replaces_both_copies(spark, tmp_path):
     class FailsOnce(ParquetSink):
         failures = []
