@@ -19,6 +19,7 @@ from feedwash.streaming.feed_streams import (
     stream_dedupe_within_window,
     stream_land_raw,
     stream_run_metrics,
+    stream_session,
 )
 
 from .conftest import canon
@@ -92,6 +93,18 @@ def test_stream_clean_is_distinct_across_restarts(spark):
     assert reasons == ["no_product_id", "no_store_id"]
 
 
+def test_stream_clean_keeps_its_state_on_disk(spark):
+    clean, quarantine = _paths("clean"), _paths("quarantine")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    _stage(spark, folder, LANDINGS, 0)
+    queries = stream_clean(read_landings(stream_session(spark, 2), folder, files_per_batch=9), clean, quarantine, available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    state = queries[0].lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == clean_table(_all_rows(spark).select(*RAW_COLUMNS)).count()
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_stream_land_raw_exactly_once(spark):
     bronze = _paths("bronze")
     _run_in_two_parts(spark, lambda raw: (stream_land_raw(raw, bronze, available_now=True),))
@@ -136,8 +149,6 @@ def test_stream_dedupe_within_window(spark):
 
 
 def test_stream_session_leaves_caller_settings(spark):
-    from feedwash.streaming.feed_streams import stream_session
-
     before = spark.conf.get("spark.sql.shuffle.partitions")
     derived = stream_session(spark, 3)
     assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
