@@ -3,9 +3,9 @@
 A landing is one arrival of an object in the bronze zone: a distinct
 (source_file, loaded_at) in the feed, or one row of the landing manifest.
 Manifest and attempt tables hold a few rows per file; the feed holds the bulk.
-Per-landing results group the feed once with partial aggregation. Where a feed
-needs the manifest's per-file answer, the answer (one row per file) is joined
-back and AQE broadcasts it at run time when small.
+Per-landing results group the feed once. Where a feed
+needs a per-file answer, the answer (one row per file) is joined
+back, by broadcast unless there are very many files.
 """
 
 from __future__ import annotations
@@ -19,11 +19,23 @@ from feedwash.plans.spec import RAW_COLUMNS, RETAIL_SPEC, CleanSpec
 
 LANDING = ("source_file", "loaded_at")
 
+# Lists of up to this many landings are sent to every task of a join with the feed.
+SHORT_LIST = 200_000
+
+
+def _short_list(landings: DataFrame) -> DataFrame:
+    """``landings`` marked for broadcast when they are few, so that joining them moves no feed rows.
+
+    Spark guesses the length of such a list from the size of the feed it comes from, and would
+    shuffle a large feed to meet a list of a few hundred files. Counting it reads only the landing columns.
+    """
+    return F.broadcast(landings) if landings.count() <= SHORT_LIST else landings
+
 
 def latest_landing_rows(feed: DataFrame) -> DataFrame:
     """Feed rows of the latest landing of each file; rows of replaced landings go."""
     latest = feed.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return feed.join(latest, on=["source_file", "loaded_at"], how="left_semi").select(*feed.columns)
+    return feed.join(_short_list(latest), on=["source_file", "loaded_at"], how="left_semi").select(*feed.columns)
 
 
 def per_file_reconcile(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
@@ -43,7 +55,7 @@ def relanded_file_changes(feed: DataFrame) -> DataFrame:
     to NULL; ``n`` is the excess count. The landing list (a few rows per file)
     marks each landing with the next landing of its file and whether it has a
     previous one; joining it to the feed keeps only files landed more than once
-    (a small share; AQE broadcasts the list). Each landing's row counts then
+    (a small share; a short list is broadcast). Each landing's row counts then
     serve twice: added to its own comparison and subtracted from the next
     landing's, emitted as two rows by one ``explode``. One grouping sums them,
     so the feed is read once and no null-safe join is needed.
@@ -55,7 +67,7 @@ def relanded_file_changes(feed: DataFrame) -> DataFrame:
         F.lead("loaded_at").over(order).alias("__next"),
         F.lag("loaded_at").over(order).isNotNull().alias("__has_previous"),
     ).where(F.col("__next").isNotNull() | F.col("__has_previous"))
-    rows = feed.join(marked, list(LANDING))
+    rows = feed.join(_short_list(marked), list(LANDING))
     counts = rows.groupBy(*LANDING, "__next", "__has_previous", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
     roles = F.filter(
         F.array(
@@ -208,7 +220,7 @@ def manifest_feed_mismatch(landed: DataFrame, feed: DataFrame, lines: DataFrame)
 def landing_rows(feed: DataFrame, landings: DataFrame) -> DataFrame:
     """Feed rows whose (source_file, loaded_at) equals a landing's (source_file, landed_at)."""
     keys = landings.select("source_file", F.col("landed_at").alias("loaded_at")).distinct()
-    return feed.join(keys, on=list(LANDING), how="left_semi")
+    return feed.join(_short_list(keys), on=list(LANDING), how="left_semi")
 
 
 __all__ = [

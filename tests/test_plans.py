@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwash import jobs
 from feedwash.functions.parse import MONEY_SHAPE, money_text
+from feedwash.operators.landings import latest_landing_rows
 from feedwash.plans.spec import RAW_COLUMNS, clean_table
 
 
@@ -36,6 +37,18 @@ def test_landing_filters_pushed_to_scan(spark, sf_tiny):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,success)]" in _plan(df)
 
 
+def _session_that_takes_no_table_for_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_latest_landing_rows_leaves_feed_rows_in_place(spark, sf_tiny):
+    feed = jobs.feed(_session_that_takes_no_table_for_small(spark), sf_tiny)
+    plan = _plan(latest_landing_rows(feed))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.text(alphabet="0123456789.-", max_size=8), min_size=1, max_size=60))
 def test_money_cast_accepts_exactly_the_number_shape(spark, values):
