@@ -49,6 +49,18 @@ def test_latest_landing_rows_leaves_feed_rows_in_place(spark, sf_tiny):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_rebuild_leaves_feed_rows_in_place(spark, sf_tiny, monkeypatch):
+    plans, load = [], jobs.run_full_load
+
+    def loaded(session, raw, *args, **kwargs):
+        plans.append(_plan(raw))
+        return load(session, raw, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "run_full_load", loaded)
+    assert jobs.rebuild_target_from_landings(_session_that_takes_no_table_for_small(spark), sf_tiny).count() > 0
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.text(alphabet="0123456789.-", max_size=8), min_size=1, max_size=60))
 def test_money_cast_accepts_exactly_the_number_shape(spark, values):
