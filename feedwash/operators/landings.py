@@ -39,8 +39,12 @@ def latest_landing_rows(feed: DataFrame) -> DataFrame:
 
 
 def per_file_reconcile(feed: DataFrame, spec: CleanSpec = RETAIL_SPEC) -> DataFrame:
-    """Per landing: raw_rows, clean_rows (copies merge only within it) and removed_rows."""
-    groups = clean_groups(feed, spec, by=LANDING)
+    """Per landing: raw_rows, clean_rows (copies merge only within it) and removed_rows.
+
+    Few rows of a landing are copies, so merging them before the shuffle would only fill
+    each reading task's memory with nearly all its rows. They are dealt out first.
+    """
+    groups = clean_groups(feed, spec, by=LANDING, dealt=True)
     out = groups.groupBy(*LANDING).agg(
         F.sum("n").cast("bigint").alias("raw_rows"),
         F.count(F.when(F.col("keyed"), 1)).cast("bigint").alias("clean_rows"),

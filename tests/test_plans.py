@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwash import jobs
 from feedwash.functions.parse import MONEY_SHAPE, money_text
-from feedwash.operators.landings import latest_landing_rows
+from feedwash.operators.landings import latest_landing_rows, per_file_reconcile
 from feedwash.plans.spec import RAW_COLUMNS, clean_table
 
 
@@ -61,6 +61,11 @@ def test_rebuild_leaves_feed_rows_in_place(spark, sf_tiny, monkeypatch):
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
 
 
+def test_landing_counts_merge_copies_after_the_shuffle(spark, sf_tiny):
+    plan = _plan(per_file_reconcile(jobs.feed(spark, sf_tiny)))
+    assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.text(alphabet="0123456789.-", max_size=8), min_size=1, max_size=60))
 def test_money_cast_accepts_exactly_the_number_shape(spark, values):
