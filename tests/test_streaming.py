@@ -116,6 +116,7 @@ def test_stream_run_metrics(spark):
     _run_in_two_parts(spark, lambda raw: stream_run_metrics(raw, raw_counts, clean_counts, available_now=True))
     got = {r["source_file"]: (r["raw_rows"], r["clean_rows"], r["removed_rows"]) for r in run_metrics_view(spark, raw_counts.output, clean_counts.output).collect()}
     assert got == {"a.csv": (4, 2, 2), "b.csv": (2, 2, 0), "c.csv": (3, 2, 1), "d.csv": (2, 2, 0)}
+    assert set(spark.read.parquet(clean_counts.output).columns) == {"source_file", "loaded_at", "row_digest", "batch_id"}
 
 
 def test_stream_daily_sales_ignores_late_rows(spark):
