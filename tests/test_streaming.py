@@ -124,6 +124,7 @@ def test_stream_daily_sales_ignores_late_rows(spark):
     _run_in_two_parts(spark, lambda raw: (stream_daily_sales(raw, out, available_now=True),))
     got = {(r["store_id"], str(r["date"])): (r["n_rows"], r["total_sp"]) for r in daily_sales_view(spark, out.output).collect()}
     assert got == {("S1", "2022-05-09"): (1, 5.0), ("S3", "2022-05-11"): (1, 9.0), ("S5", "2022-05-14"): (1, 3.0)}
+    assert set(spark.read.parquet(out.output).columns) == {"store_id", "date", "sp", "discount", "row_digest", "batch_id"}
 
 
 def _brute_dedupe(rows, hours=48):
