@@ -150,6 +150,16 @@ def test_stream_dedupe_within_window(spark):
     assert s1 == [T0, T0 + dt.timedelta(hours=96)]
 
 
+def test_stream_dedupe_remembers_no_texts(spark):
+    out, folder, letters = _paths("dedupe"), tempfile.mkdtemp(prefix="landing-"), 100_000
+    rows = [_rec(f"S{i}", "x" * letters, "0001", 5, "2022-05-09", "a.csv", 0) for i in range(20)]
+    _stage(spark, folder, [rows], 0)
+    query = stream_dedupe_within_window(read_landings(spark, folder), out, available_now=True)
+    query.awaitTermination()
+    assert spark.read.parquet(out.output).count() == len(rows)
+    assert 0 < max(p["stateOperators"][0]["memoryUsedBytes"] for p in query.recentProgress) < len(rows) * letters / 2
+
+
 def test_stream_session_leaves_caller_settings(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     derived = stream_session(spark, 3)
